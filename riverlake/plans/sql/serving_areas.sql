@@ -7,7 +7,9 @@ SELECT area_id,
 FROM (
     SELECT *, row_number() OVER (
                PARTITION BY area_id
-               ORDER BY date DESC, label ASC NULLS LAST, county ASC NULLS LAST, river_or_sea ASC NULLS LAST) AS rn
+               ORDER BY date DESC, label ASC NULLS LAST,
+                        id, county, description, ea_area_name, flood_watch_area, fwd_code, label, lat, long,
+                        notation, polygon, quick_dial_number, river_or_sea, date) AS rn
     FROM (SELECT *, trim(notation, ' ') AS area_id FROM area_items)
 )
 WHERE rn = 1
