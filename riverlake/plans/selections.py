@@ -19,7 +19,10 @@ LATEST_COLUMNS = ["measure", "station_id", "reading_id", "reading_datetime", "va
 
 def typed_readings(reading_items: DataFrame) -> DataFrame:
     """Readings of both feeds, one row per id, with station and parsed time."""
-    per_id = readings_per_id(reading_items.drop("feed"))
+    return _typed(readings_per_id(reading_items.drop("feed")))
+
+
+def _typed(per_id: DataFrame) -> DataFrame:
     return per_id.select(
         F.col("id").alias("reading_id"),
         "measure",
@@ -35,7 +38,12 @@ def latest_readings(reading_items: DataFrame) -> DataFrame:
     Both steps are grouped maxima, so the busiest measure is reduced on the map
     side and never gathered into one task.
     """
-    timed = typed_readings(reading_items).where(F.col("reading_datetime").isNotNull())
+    return newest_per_measure(readings_per_id(reading_items.drop("feed")))
+
+
+def newest_per_measure(per_id: DataFrame) -> DataFrame:
+    """Newest reading per measure (ties: greatest id) over one chosen row per reading id."""
+    timed = _typed(per_id).where(F.col("reading_datetime").isNotNull())
     latest = latest_per_key(timed, ["measure"], [F.col("reading_datetime"), F.col("reading_id")])
     return latest.select(*LATEST_COLUMNS)
 
