@@ -3,8 +3,9 @@
 ``exact_quantiles`` follows the inverse-CDF definition: the q-quantile is the
 smallest value v such that at least q*n of the n values are <= v.  The values are
 first counted per distinct value (a partial aggregation), the distinct values are
-cut into ranges by an approximate pass, and only the one or two ranges that hold
-the target ranks are scanned in order.  The driver only sees range totals.
+cut into ranges by an approximate pass (each value finds its range by binary
+search), and only the one or two ranges that hold the target ranks are scanned
+in order.  The driver only sees range totals.
 
 ``approx_quantiles`` is Spark's mergeable Greenwald-Khanna summary with a stated
 relative rank error.
@@ -16,6 +17,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,14 @@ def _rank_target(q: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(q)) * n))
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], ranges: int = 512) -> tuple[list[float | None], int]:
-    """Exact quantiles of the non-null values of ``column``; returns (values, n)."""
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], ranges: int = 64,
+                    max_per_range: int = 200_000) -> tuple[list[float | None], int]:
+    """Exact quantiles of the non-null values of ``column``; returns (values, n).
+
+    The distinct values are cut into ``ranges`` ranges (more when there are
+    over ``max_per_range`` distinct values per range), so the final ordered scan
+    touches at most a few ranges of bounded size.
+    """
     counts = (
         df.select(F.col(column).cast("double").alias("v"))
         .where(F.col("v").isNotNull())
@@ -34,32 +42,29 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], ranges:
         .agg(F.count(F.lit(1)).alias("c"))
     ).persist()
     try:
-        stats = counts.agg(
-            F.sum("c").alias("n"),
-            F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 4 * ranges).alias("cuts"),
-        ).first()
-        n = int(stats["n"] or 0)
+        stats = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).first()
+        n, distinct = int(stats["n"] or 0), int(stats["d"] or 0)
         if n == 0:
             return [None for _ in probs], 0
-        cuts = sorted(set(stats["cuts"]))
-        # range index = number of cut points <= v
-        cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
-        ranged = counts.withColumn("r", F.size(F.filter(cut_arr, lambda x: x <= F.col("v"))))
+        ranges = max(ranges, -(-distinct // max_per_range))
+        cuts = counts.agg(
+            F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 4 * ranges).alias("cuts")).first()["cuts"]
+        splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
+        ranged = Bucketizer(splits=splits, inputCol="v", outputCol="r").transform(counts)
         totals = sorted((int(r["r"]), int(r["t"])) for r in ranged.groupBy("r").agg(F.sum("c").alias("t")).collect())
         before, acc = {}, 0
         for r, t in totals:
             before[r] = acc
             acc += t
-        targets = [_rank_target(q, n) for q in probs]
         where = []
-        for k in targets:
-            r = next(r for r, t in totals if before[r] + t >= k)
-            where.append((k, r))
+        for k in (_rank_target(q, n) for q in probs):
+            where.append((k, next(r for r, t in totals if before[r] + t >= k)))
         wanted = sorted({r for _, r in where})
         scan = ranged.where(F.col("r").isin(wanted)).withColumn(
             "cum", F.sum("c").over(Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
         )
-        picks = scan.withColumn("off", F.create_map(*[x for r in wanted for x in (F.lit(r), F.lit(before[r]))])[F.col("r")])
+        offset = F.create_map(*[x for r in wanted for x in (F.lit(float(r)), F.lit(before[r]))])[F.col("r")]
+        picks = scan.withColumn("off", offset)
         conds = [F.min(F.when((F.col("r") == r) & (F.col("cum") + F.col("off") >= k), F.col("v"))).alias(f"q{i}")
                  for i, (k, r) in enumerate(where)]
         row = picks.agg(*conds).first()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverlake.operators import serving as sv
 from riverlake.operators.quantiles import exact_quantiles
-from riverlake.session import REPLAY_TIME, configure
+from riverlake.session import REPLAY_TIME, configure, shared_dir
 from riverlake.sources.tables import read_table
 
 # Quantiles of historical levels that split readings into HIGH, MEDIUM and LOW risk.
@@ -52,16 +52,26 @@ class FeedTables:
     def historical_base(self) -> DataFrame:
         return sv.historical_base(self.raw("reading_items"), self.now)
 
+    @cached_property
+    def historical_base_saved(self) -> DataFrame:
+        """``historical_base`` written once to the shared checkpoint folder.
+
+        The risk thresholds and the features both read it; saving it cuts the
+        deduplication out of the second read and out of any task retry.
+        """
+        shared_dir(self.spark)
+        return self.historical_base.checkpoint(eager=True)
+
     @cached_property
     def thresholds(self) -> tuple[float | None, float | None, int]:
         """(high, medium, n): exact 0.9 and 0.7 quantiles of historical levels."""
-        (high, medium), n = exact_quantiles(self.historical_base, "water_level", [HIGH_QUANTILE, MEDIUM_QUANTILE])
+        (high, medium), n = exact_quantiles(self.historical_base_saved, "water_level", [HIGH_QUANTILE, MEDIUM_QUANTILE])
         return high, medium, n
 
     @cached_property
     def features_typed(self) -> DataFrame:
         high, medium, _ = self.thresholds
-        return sv.station_features(self.historical_base, self.stations, high, medium, self.now)
+        return sv.station_features(self.historical_base_saved, self.stations, high, medium, self.now)
 
     @cached_property
     def features(self) -> DataFrame:
