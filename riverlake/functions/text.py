@@ -33,3 +33,8 @@ def last_segment(c: ColumnOrName) -> Column:
 def station_from_measure(c: ColumnOrName) -> Column:
     """Station reference of a measure URI: its last segment up to the first ``-``."""
     return F.substring_index(F.substring_index(_col(c), "/", -1), "-", 1)
+
+
+def id_from_uri(c: ColumnOrName) -> Column:
+    """Identifier of an ``@id`` URI: its last segment, the empty string when the URI is missing."""
+    return F.substring_index(F.coalesce(_col(c), F.lit("")), "/", -1)

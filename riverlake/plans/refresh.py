@@ -18,6 +18,7 @@ from riverlake.plans.context import FeedTables
 from riverlake.plans.medallion import GOLD_JOBS, refresh_gold
 from riverlake.session import REPLAY_TIME, configure, run_folder
 from riverlake.sources.feed import explode_items
+from riverlake.sources.lake import write_silver
 from riverlake.sources.tables import SCHEMAS
 from riverlake.streaming.ingest import file_records, ingest_topics, read_bronze
 
@@ -59,9 +60,8 @@ def refresh_date(spark: SparkSession, records_for: Callable[[str], DataFrame], l
     for topic in topics:
         table, feed = SILVER_OF_TOPIC[topic]
         silver = silver_from_bronze(bronze, topic, date)
-        parts = ["feed", "date"] if feed is not None else ["date"]
-        silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
-            f"{lake}/silver/{table}.parquet")
+        parts = ("feed", "date") if feed is not None else ("date",)
+        write_silver(silver, f"{lake}/silver/{table}.parquet", parts)
     for table in sorted({t for t, _ in SILVER_OF_TOPIC.values()}):
         counts.append(("silver", table, spark.read.parquet(f"{lake}/silver/{table}.parquet").where(
             F.col("date") == date).count()))

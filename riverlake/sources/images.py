@@ -11,11 +11,16 @@ def load_images(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("image").option("dropInvalid", True).load(folder)
 
 
-def image_table(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
-    """Save the decoded images of ``folder`` as a Parquet table at ``table_path`` and return it read back,
-    flattened to one row per image with the pixel byte count."""
-    load_images(spark, folder).write.mode("overwrite").parquet(table_path)
-    back = spark.read.parquet(table_path)
+def image_table(spark: SparkSession, folder: str, table_path: str, table_name: str | None = None) -> DataFrame:
+    """Save the decoded images of ``folder`` as a Parquet table at ``table_path`` (registered in the
+    catalog as ``table_name`` when given) and return it read back, one row per image."""
+    writer = load_images(spark, folder).write.mode("overwrite")
+    if table_name:
+        writer.option("path", table_path).saveAsTable(table_name)
+        back = spark.table(table_name)
+    else:
+        writer.parquet(table_path)
+        back = spark.read.parquet(table_path)
     return back.select(
         F.col("image.origin").alias("origin"), F.col("image.height").alias("height"),
         F.col("image.width").alias("width"), F.col("image.nChannels").alias("n_channels"),

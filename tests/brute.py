@@ -107,3 +107,14 @@ def river_levels_from_feed(root: str, k: int = 20) -> list[tuple]:
                      max(lv) if lv else None, min(lv) if lv else None))
     rows.sort(key=lambda r: (r[3] is None, -(r[3] or 0), r[0], r[1] is None, r[1] or ""))
     return rows[:k]
+
+
+def current_snapshot_ids(root: str, topic: str) -> list:
+    """@id of each item of the newest usable response of ``topic``, in item order."""
+    usable = [r for r in records(root) if r[0] == topic and reason(r[4]) is None]
+    if not usable:
+        return []
+    t, p, o, ts, pl = max(usable, key=lambda r: (r[3], r[1], r[2]))
+    obj, _ = first_object(pl.decode("utf-8", "replace"))
+    items = obj.get("items")
+    return [it.get("@id") for it in items if isinstance(it, dict)] if isinstance(items, list) else []

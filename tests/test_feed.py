@@ -91,3 +91,35 @@ def test_river_levels_from_feed_matches_plain_python(spark, feed_dir):
         assert g[:3] == w[:3]
         for a, b in zip(g[3:], w[3:]):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9)
+
+
+def test_current_warnings_come_from_the_newest_response(spark, feed_dir):
+    got = [r["id"] for r in feed_jobs.run_current_warnings(spark, feed_dir).collect()]
+    assert sorted(got, key=str) == sorted(brute.current_snapshot_ids(feed_dir, "flood-warnings"), key=str)
+
+
+def test_empty_newest_snapshot_clears_the_set(spark):
+    from datetime import datetime
+
+    # made-up warning responses: an older one with an item, a newer empty one
+    rows = [("flood-warnings", 0, 0, datetime(2024, 1, 1), b'{"items": [{"@id": "https://h/id/floods/A"}]}'),
+            ("flood-warnings", 0, 1, datetime(2024, 1, 2), b'{"items": []}')]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, "
+                                     "kafka_timestamp timestamp, payload binary")
+    assert feed_jobs.current_snapshot(df, "flood-warnings").count() == 0
+    assert feed_jobs.current_snapshot(df.where("kafka_offset = 0"), "flood-warnings").count() == 1
+
+
+def test_silver_rewrite_replaces_only_its_date(spark):
+    import tempfile
+
+    from riverlake.sources.lake import read_silver, write_silver
+
+    path = f"{tempfile.mkdtemp(prefix='riverlake-test-')}/silver"
+    day1 = spark.createDataFrame([("a", "2024-01-01"), ("b", "2024-01-01")], "id string, date string")
+    day2 = spark.createDataFrame([("c", "2024-01-02")], "id string, date string")
+    write_silver(day1, path)
+    write_silver(day2, path)
+    write_silver(spark.createDataFrame([("d", "2024-01-02")], "id string, date string"), path)
+    assert sorted(r["id"] for r in read_silver(spark, path, "2024-01-01").collect()) == ["a", "b"]
+    assert [r["id"] for r in read_silver(spark, path, "2024-01-02").collect()] == ["d"]
