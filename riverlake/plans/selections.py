@@ -13,6 +13,7 @@ from riverlake.operators.dedup import latest_per_key
 from riverlake.operators.serving import readings_per_id
 from riverlake.plans.charts import busiest_stations
 from riverlake.plans.context import FeedTables
+from riverlake.operators.series import station_series
 
 LATEST_COLUMNS = ["measure", "station_id", "reading_id", "reading_datetime", "value"]
 
@@ -98,6 +99,28 @@ def sample_station_history(stations: DataFrame, reading_items: DataFrame, end: d
     )
 
 
+def measure_gaps(reading_items: DataFrame, min_gap: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Gaps longer than ``min_gap`` between consecutive readings of each measure (both feeds).
+
+    Readings are one row per id with a parsed time; consecutive means ordered by
+    time then reading id.  The previous reading is found with the same bucketed
+    series operator as the station features, so the busiest measure is spread
+    over its days instead of one task.
+    """
+    timed = typed_readings(reading_items).where(F.col("reading_datetime").isNotNull())
+    micros = timed.withColumn("_t", F.unix_micros("reading_datetime"))
+    steps = station_series(micros, key="measure", value="_t", span=timedelta(0), with_change=True)
+    return (
+        steps.where(F.col("level_change") > F.lit(int(min_gap.total_seconds() * 1_000_000)))
+        .select(
+            "measure", "station_id",
+            F.timestamp_micros(F.col("_t") - F.col("level_change")).alias("gap_start"),
+            F.col("reading_datetime").alias("gap_end"),
+            (F.col("level_change") / F.lit(3_600_000_000.0)).alias("gap_hours"),
+        )
+    )
+
+
 # Runners: (spark, root) -> DataFrame over the landed tables under ``root``.
 
 def run_latest_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -126,3 +149,7 @@ def run_sample_station_history(spark: SparkSession, root: str) -> DataFrame:
     t = FeedTables(spark, root)
     end = _latest_day(t.water_levels) or date(1970, 1, 1)
     return sample_station_history(t.stations, t.raw("reading_items"), end)
+
+
+def run_measure_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return measure_gaps(FeedTables(spark, root).raw("reading_items"))
