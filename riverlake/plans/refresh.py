@@ -3,7 +3,8 @@
 Lake layout under ``lake``: ``bronze/<topic>/date_str=<d>/`` (JSON, one stream
 query and checkpoint per topic), ``silver/<table>.parquet/`` (partitioned by
 fetch ``date``, readings also by ``feed``), ``gold/<table>/`` (replaced per
-run) and the serving tables registered as temporary views.
+run) and ``serving/<table>/``, each serving table written once and registered as
+a temporary view over the written files.
 """
 
 from __future__ import annotations
@@ -70,8 +71,8 @@ def refresh_date(spark: SparkSession, records_for: Callable[[str], DataFrame], l
         counts.append(("gold", job, gold.count()))
     serving = FeedTables(spark, f"{lake}/silver", now)
     for view, attr in SERVING_VIEWS.items():
-        df = getattr(serving, attr)
-        df.createOrReplaceTempView(view)
+        getattr(serving, attr).write.mode("overwrite").parquet(f"{lake}/serving/{view}")
+        spark.read.parquet(f"{lake}/serving/{view}").createOrReplaceTempView(view)
         counts.append(("serving", view, spark.table(view).count()))
     return spark.createDataFrame(counts, "stage string, table_name string, row_count bigint")
 
