@@ -5,7 +5,7 @@ smallest value v such that at least q*n of the n values are <= v.  The values ar
 first counted per distinct value (a partial aggregation), the distinct values are
 cut into ranges by an approximate pass (each value finds its range by binary
 search), and only the one or two ranges that hold the target ranks are scanned
-in order.  The driver only sees range totals.
+in order.  Only range totals are collected to Spark's driver.
 
 ``approx_quantiles`` is Spark's mergeable Greenwald-Khanna summary with a stated
 relative rank error.

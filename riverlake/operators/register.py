@@ -29,8 +29,24 @@ REGISTER_COLUMNS = ["station_id", "station_name", "river_name", "town", "status"
 def register_rows(station_items: DataFrame, through_date: Column | str) -> DataFrame:
     """The register as of a fetch date: per station the latest row dated on or before it."""
     limit = through_date if isinstance(through_date, Column) else F.lit(through_date)
+    return _best_rows(station_items.where(F.col("date") <= limit))
+
+
+def next_register_rows(previous: DataFrame, station_items: DataFrame, date: str) -> DataFrame:
+    """The register as of fetch date ``date`` from the version before it.
+
+    Stations fetched on ``date`` take their best row of that date (it is later
+    than anything in ``previous``); every other station keeps its previous row.
+    Only one date of the station table is read.
+    """
+    fresh = _best_rows(station_items.where(F.col("date") == F.lit(date)))
+    kept = previous.select(*REGISTER_COLUMNS).join(fresh.select("station_id"), "station_id", "left_anti")
+    return fresh.unionByName(kept)
+
+
+def _best_rows(station_items: DataFrame) -> DataFrame:
     current = first_per_key(
-        station_items.where(F.col("date") <= limit).withColumn("station_id", last_segment("id")),
+        station_items.withColumn("station_id", last_segment("id")),
         ["station_id"],
         [F.col("date").desc(), F.col("label").asc_nulls_last(), F.col("lat").asc_nulls_last()],
     )

@@ -1,8 +1,8 @@
-"""Reference SQL, in DuckDB's dialect, that states what each job returns.
+"""Expected-result SQL, in DuckDB's dialect, that states what each job returns.
 
 Each ``sql/<name>.sql`` file is one SELECT over the landed tables (registered
-as views under their table names) or over other reference queries named on
-its ``-- uses:`` line.  ``reference_sql`` inlines those as a WITH clause.  The
+as views under their table names) or over other expected-result queries named on
+its ``-- uses:`` line.  ``expected_sql`` inlines those as a WITH clause.  The
 tests run these statements in DuckDB and compare the answers with the Spark
 jobs.
 """
@@ -26,12 +26,12 @@ def _load(name: str) -> tuple[list[str], str]:
     return uses, "\n".join(body).strip().rstrip(";")
 
 
-def reference_names() -> list[str]:
-    """Names of all reference queries."""
+def expected_names() -> list[str]:
+    """Names of all expected-result queries."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The self-contained statement for ``name``, its dependencies inlined as CTEs."""
     order: list[str] = []
 

@@ -18,12 +18,17 @@ CLOSED_STATUS = "statusClosed"
 
 
 def build_register(spark: SparkSession, root: str, path: str) -> list[str]:
-    """Commit version k = the register as of the k-th fetch date d_k, committed at d_k 00:00 UTC."""
+    """Commit version k = the register as of the k-th fetch date d_k, committed at d_k 00:00 UTC.
+
+    Each version is built from the one before and the rows of its own date, so
+    the station table is read once in total, one date per commit.
+    """
     items = read_table(spark, root, "station_items")
     dates = sorted(r[0] for r in items.select("date").distinct().collect())  # one per fetch: bounded
     for k, d in enumerate(dates):
         at = datetime.fromisoformat(d).replace(tzinfo=timezone.utc)
-        rg.commit(rg.register_rows(items, d), path, "WRITE", committed_at=at, version=k)
+        rows = rg.register_rows(items, d) if k == 0 else rg.next_register_rows(rg.read_version(spark, path, k - 1), items, d)
+        rg.commit(rows, path, "WRITE", committed_at=at, version=k)
     return dates
 
 

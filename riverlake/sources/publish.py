@@ -4,7 +4,9 @@ Rows are cut into messages where they already lie: a row's position inside
 its input partition (from ``monotonically_increasing_id``) selects a chunk of
 ``max_items`` consecutive rows, and each message is one feed's rows of one
 chunk, so every message holds 1 to ``max_items`` items of a single feed and no
-message needs more than one chunk of rows in one place.
+message needs more than one chunk of rows in one place.  Positions must be the
+same on every task attempt, so ``readings`` should come straight from a file
+scan (whose splits and row order are fixed), not from a shuffle.
 """
 
 from __future__ import annotations

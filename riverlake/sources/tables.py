@@ -68,9 +68,14 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a landed table with its declared schema; filters and projections push into the scan."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
+def read_table(spark: SparkSession, root: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read a landed table with its declared schema; filters and projections push into the scan.
+
+    ``spread_small=False`` keeps the scan's own partitions, whose row order is the
+    same on every attempt (needed where a row's position matters).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(df) if spread_small else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -31,6 +31,15 @@ def test_versions_are_fetch_dates(spark, register):
     assert all(h["operation"] == "WRITE" for h in hist)
 
 
+def test_incremental_versions_equal_the_full_definition(spark, register, odd):
+    from riverlake.sources.tables import read_table
+
+    path, dates = register
+    items = read_table(spark, odd, "station_items")
+    for k, d in enumerate(dates):
+        assert _rows(rg.read_version(spark, path, k).drop("_version")) == _rows(rg.register_rows(items, d))
+
+
 def test_time_travel_errors(spark, register):
     path, dates = register
     with pytest.raises(ValueError):
