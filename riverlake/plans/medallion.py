@@ -85,15 +85,23 @@ PROFILE_KEYS = {
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct non-null identifiers and exact repeats of each raw table (one row per table)."""
-    rows = []
-    spark = None
+    """Rows, distinct non-null identifiers and exact repeats of each raw table (one row per table).
+
+    Each table is grouped once by all of its columns (map-side combined, so
+    repeated rows collapse before the shuffle); the three figures come from
+    that grouping: total rows, distinct rows and distinct identifiers.
+    """
+    out = None
     for name, df in tables.items():
-        spark = df.sparkSession
-        counts = df.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(*PROFILE_KEYS[name]).alias("k")).first()
-        distinct_rows = df.distinct().count()
-        rows.append((name, int(counts["n"]), int(counts["k"]), int(counts["n"]) - distinct_rows))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, distinct_keys bigint, duplicate_rows bigint")
+        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        row = whole.agg(
+            F.lit(name).alias("table_name"),
+            F.sum("_n").cast("bigint").alias("row_count"),
+            F.countDistinct(*PROFILE_KEYS[name]).alias("distinct_keys"),
+            (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def run_table_profile(spark: SparkSession, root: str) -> DataFrame:
