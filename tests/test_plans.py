@@ -38,3 +38,71 @@ def test_no_python_in_report_and_feature_plans(spark, sf001):
                reports.high_risk_stations(t.features)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _window_lists(line: str) -> list[str]:
+    """Top-level bracket lists after ``Window``: expressions, then partition keys and/or ordering."""
+    text = line[line.index("Window [") + len("Window "):]
+    depth, lists, current = 0, [], ""
+    for ch in text:
+        if ch in "[(":
+            if depth == 0 and ch == "[":
+                current = ""
+            depth += 1
+        elif ch in "])":
+            depth -= 1
+            if depth == 0 and ch == "]":
+                lists.append(current)
+                continue
+        if depth > 0:
+            current += ch
+    return lists
+
+
+def _is_ordering(items: str) -> bool:
+    return " ASC " in f"{items} " or " DESC " in f"{items} "
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    bad = []
+    for line in plan.splitlines():
+        if "Window [" not in line:
+            continue
+        specs = _window_lists(line)[1:]
+        if not specs or not specs[0].strip() or _is_ordering(specs[0]):
+            bad.append(line)
+    return bad
+
+
+def test_no_window_gathers_a_whole_table(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from riverlake.plans import charts, selections
+
+    probe = spark.range(4)
+    assert _unpartitioned_windows(_plan(probe.withColumn("a", F.sum("id").over(Window.partitionBy()))))
+    assert _unpartitioned_windows(_plan(probe.withColumn("a", F.sum("id").over(Window.orderBy("id")))))
+    assert not _unpartitioned_windows(_plan(probe.withColumn("a", F.sum("id").over(Window.partitionBy(F.col("id") % 2)))))
+
+    t = FeedTables(spark, sf001)
+    jobs = [
+        reports.river_levels(t.stations, t.water_levels), reports.county_summary(t.areas, t.warnings, t.stations),
+        reports.daily_levels(t.historical), t.features, charts.level_heatmap(t.water_levels, t.stations),
+        charts.top_station_series(t.historical), selections.latest_readings(read_table(spark, sf001, "reading_items")),
+        selections.measure_gaps(read_table(spark, sf001, "reading_items")),
+    ]
+    for df in jobs:
+        assert not _unpartitioned_windows(_plan(df))
+
+
+def test_silver_date_reads_prune_partitions(spark):
+    import tempfile
+
+    from riverlake.sources.lake import write_silver
+
+    path = f"{tempfile.mkdtemp(prefix='riverlake-test-')}/silver"
+    write_silver(spark.createDataFrame([("a", "2024-01-01"), ("b", "2024-01-02")], "id string, date string"), path)
+    plan = _plan(read_silver(spark, path, "2024-01-02"))
+    assert "PartitionFilters: [isnotnull(date" in plan and "(date" in plan
+    assert [r["id"] for r in read_silver(spark, path, "2024-01-02").collect()] == ["b"]
