@@ -16,7 +16,7 @@ from riverlake.plans.selections import latest_readings
 from riverlake.session import REPLAY_TIME
 from riverlake.sources.tables import READING_ITEMS, read_table, table_path
 from riverlake.streaming.ingest import file_records, ingest_topics, read_bronze
-from riverlake.streaming.latest import read_latest_levels, reading_file_stream, start_latest_levels
+from riverlake.streaming.latest import compact_latest_levels, read_latest_levels, reading_file_stream, start_latest_levels
 
 
 def _arrow(root: str, name: str) -> pa.Table:
@@ -66,6 +66,10 @@ def test_latest_levels_stream_equals_batch_for_any_split(spark, odd):
     assert got.columns == landed.columns
     assert got.exceptAll(landed).count() == 0 and landed.exceptAll(got).count() == 0
     want = latest_readings(read_table(spark, odd, "reading_items"))
+    # compaction leaves the table as it is
+    assert compact_latest_levels(spark, f"{work}/table") is not None
+    again = read_latest_levels(spark, f"{work}/table")
+    assert again.exceptAll(landed).count() == 0 and landed.exceptAll(again).count() == 0
     # a restart with no new input changes nothing; a restart after the last part completes the table
     start_latest_levels(reading_file_stream(spark, f"{work}/in", max_files_per_trigger=1),
                         f"{work}/table", f"{work}/ckpt").awaitTermination()
@@ -75,3 +79,4 @@ def test_latest_levels_stream_equals_batch_for_any_split(spark, odd):
     got = read_latest_levels(spark, f"{work}/table")
     assert got.count() == got.select("measure").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
