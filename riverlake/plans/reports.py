@@ -12,11 +12,13 @@ fan-out is never materialised.
 from __future__ import annotations
 
 from datetime import datetime
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverlake.functions import utc_text
+from riverlake.functions import last_segment, trim_spaces, utc_text
+from riverlake.operators.dedup import latest_per_key
 from riverlake.plans.context import FeedTables
 
 DAILY_SINCE = datetime(2024, 1, 1)
@@ -243,6 +245,58 @@ def partition_profile(historical: DataFrame, k: int = 50, table_name: str = "his
     )
 
 
+def station_quantile(historical: DataFrame, q: float = 0.9) -> DataFrame:
+    """Per station the exact ``q`` quantile of its historical levels (smallest v with >= q*n levels <= v).
+
+    Levels are first counted per (station, value), so the ordered window runs
+    over each station's distinct values rather than its readings.
+    """
+    num, den = Fraction(str(q)).numerator, Fraction(str(q)).denominator
+    counts = historical.where(F.col("water_level").isNotNull()).groupBy("station_id", "water_level").agg(
+        F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("station_id")
+    cum = counts.select(
+        "station_id", "water_level",
+        F.sum("c").over(w.orderBy("water_level").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("c").over(w).alias("n"),
+    )
+    return cum.where(F.col("cum") * den >= F.col("n") * num).groupBy("station_id").agg(
+        F.min("water_level").alias("station_q90"))
+
+
+def warnings_in_force(warning_items: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per river, the distinct warnings of the latest poll with severity level 1 to 3 on its areas."""
+    latest = warning_items.agg(F.max("date")).first()[0]
+    live = warning_items.where((F.col("date") == F.lit(latest)) & F.col("severity_level").between(1, 3))
+    return (
+        live.select(trim_spaces("flood_area_id").alias("area_id"), last_segment("id").alias("warning_id"))
+        .join(areas.select("area_id", "river_or_sea"), "area_id")
+        .groupBy(F.col("river_or_sea").alias("river_name")).agg(F.countDistinct("warning_id").alias("warnings_in_force"))
+    )
+
+
+def station_alerts(stations: DataFrame, levels: DataFrame, historical: DataFrame, warning_items: DataFrame,
+                   areas: DataFrame) -> DataFrame:
+    """Stations whose newest level is at or above their own 0.9 quantile while a warning is in force on their river."""
+    newest = latest_per_key(
+        levels.where(F.col("reading_datetime").isNotNull()).select("station_id", "reading_id", "reading_datetime", "water_level"),
+        ["station_id"], [F.col("reading_datetime"), F.col("reading_id")])
+    return (
+        stations.where(F.col("river_name").isNotNull()).select("station_id", "station_name", "river_name")
+        .join(newest, "station_id")
+        .join(station_quantile(historical), "station_id")
+        .join(warnings_in_force(warning_items, areas), "river_name")
+        .where(F.col("water_level") >= F.col("station_q90"))
+        .select("station_id", "station_name", "river_name", "reading_id", "reading_datetime", "water_level",
+                "station_q90", "warnings_in_force")
+    )
+
+
+def run_station_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = FeedTables(spark, root)
+    return station_alerts(t.stations, t.water_levels, t.historical_base, t.raw("warning_items"), t.areas)
+
+
 SERVING_TABLE_NAMES = {
     "stations_delta": "stations",
     "water_levels_delta": "water_levels",

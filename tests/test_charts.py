@@ -66,3 +66,30 @@ def test_dashboard_summary_leaves_out_absent_tables(spark, sf001):
     full = charts.dashboard_summary(spark, tempfile.mkdtemp(prefix="riverlake-test-") + "/doc",
                                     t.stations, t.warnings, t.water_levels).first()
     assert sum(full["severity_counts"].values()) == t.warnings.where(F.col("severity").isNotNull()).count()
+
+
+def test_station_alerts_on_hand_made_rows(spark):
+    from riverlake.plans.reports import station_alerts
+    from riverlake.sources.tables import WARNING_ITEMS
+
+    t0 = datetime(2024, 1, 1)
+    # made-up stations, readings, areas and warnings for the test
+    stations = spark.createDataFrame(
+        [("S1", "One", "Avon"), ("S2", "Two", "Avon"), ("S3", "Three", "Dee"), ("S4", "Four", None)],
+        "station_id string, station_name string, river_name string")
+    history = spark.createDataFrame(
+        [(s, float(v)) for s in ("S1", "S2", "S3", "S4") for v in range(1, 11)], "station_id string, water_level double")
+    levels = spark.createDataFrame(
+        [("r1", "S1", t0, 9.5), ("r0", "S1", t0 - timedelta(hours=1), 1.0), ("r2", "S2", t0, 5.0),
+         ("r3", "S3", t0, 10.0), ("r4", "S4", t0, 10.0)],
+        "reading_id string, station_id string, reading_datetime timestamp, water_level double")
+    areas = spark.createDataFrame([("A1", "Avon"), ("A2", "Dee")], "area_id string, river_or_sea string")
+    warn = [("https://h/id/floods/A1", "A1", 2, "2024-01-02"), ("https://h/id/floods/A2", "A2", 4, "2024-01-02"),
+            ("https://h/id/floods/A2", "A2", 1, "2024-01-01")]
+    warnings = spark.createDataFrame(warn, "id string, flood_area_id string, severity_level int, date string")
+    for f in WARNING_ITEMS:
+        if f.name not in warnings.columns:
+            warnings = warnings.withColumn(f.name, F.lit(None).cast(f.dataType))
+    out = station_alerts(stations, levels, history, warnings, areas).collect()
+    assert [(r["station_id"], r["reading_id"], r["station_q90"], r["warnings_in_force"]) for r in out] == [
+        ("S1", "r1", 9.0, 1)]
