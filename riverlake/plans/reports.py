@@ -297,6 +297,34 @@ def run_station_alerts(spark: SparkSession, root: str) -> DataFrame:
     return station_alerts(t.stations, t.water_levels, t.historical_base, t.raw("warning_items"), t.areas)
 
 
+def warning_episodes(warning_items: DataFrame) -> DataFrame:
+    """One row per warning episode (warning id and raise time) across the polls that saw it.
+
+    Counts the polls and rows, the first and last poll date, the distinct
+    severity levels, the most severe level (1 is most severe) and the level of
+    the latest poll (the greatest level when one poll shows several).  A null or
+    unparseable raise time forms its own episode per warning.
+    """
+    rows = warning_items.select(
+        last_segment("id").alias("warning_id"),
+        F.trim(F.col("time_raised")).try_cast("timestamp").alias("time_raised"),
+        "severity_level", "date",
+    )
+    return rows.groupBy("warning_id", "time_raised").agg(
+        F.countDistinct("date").alias("polls"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("date").alias("first_poll"),
+        F.max("date").alias("last_poll"),
+        F.countDistinct("severity_level").alias("severity_levels"),
+        F.min("severity_level").alias("most_severe_level"),
+        F.max(F.struct("date", "severity_level"))["severity_level"].alias("latest_severity_level"),
+    )
+
+
+def run_warning_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return warning_episodes(FeedTables(spark, root).raw("warning_items"))
+
+
 SERVING_TABLE_NAMES = {
     "stations_delta": "stations",
     "water_levels_delta": "water_levels",
