@@ -121,6 +121,24 @@ def measure_gaps(reading_items: DataFrame, min_gap: timedelta = timedelta(hours=
     )
 
 
+SLOTS_PER_DAY = 96  # readings on the 15-minute grid in one UTC day
+
+
+def station_reading_coverage(reading_items: DataFrame) -> DataFrame:
+    """Per station, measure and UTC day: readings received, distinct 15-minute slots filled, and coverage.
+
+    Readings are one row per id (both feeds) with a parsed time; a slot is
+    filled by a reading exactly on a quarter hour; coverage = filled slots / 96.
+    """
+    timed = typed_readings(reading_items).where(F.col("reading_datetime").isNotNull())
+    t = F.col("reading_datetime")
+    on_grid = (F.minute(t) % 15 == 0) & (F.second(t) == 0) & (F.unix_micros(t) % 1_000_000 == 0)
+    return timed.groupBy("station_id", "measure", F.to_date(t).alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct(F.when(on_grid, t)).alias("filled_slots"),
+    ).withColumn("coverage", F.col("filled_slots") / F.lit(float(SLOTS_PER_DAY)))
+
+
 # Runners: (spark, root) -> DataFrame over the landed tables under ``root``.
 
 def run_latest_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -153,3 +171,7 @@ def run_sample_station_history(spark: SparkSession, root: str) -> DataFrame:
 
 def run_measure_gaps(spark: SparkSession, root: str) -> DataFrame:
     return measure_gaps(FeedTables(spark, root).raw("reading_items"))
+
+
+def run_station_reading_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return station_reading_coverage(FeedTables(spark, root).raw("reading_items"))
