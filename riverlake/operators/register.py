@@ -115,13 +115,13 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
 def read_as_of(spark: SparkSession, path: str, ts: datetime) -> DataFrame:
     """The newest version committed at or before ``ts``; a time before the first commit is an error."""
     limit = ts if ts.tzinfo is not None else ts.replace(tzinfo=timezone.utc)
-    known = [v for v, at in versions(spark, path) if at is not None and _as_utc(at) <= limit]
+    known = [v for v, at in versions(spark, path) if at is not None and as_utc(at) <= limit]
     if not known:
         raise ValueError(f"no version was committed at or before {ts}")
     return read_version(spark, path, max(known))
 
 
-def _as_utc(t: datetime) -> datetime:
+def as_utc(t: datetime) -> datetime:
     # collected timestamps are naive in the session zone, which jobs pin to UTC
     return t if t.tzinfo is not None else t.replace(tzinfo=timezone.utc)
 

@@ -32,7 +32,7 @@ def build_register(spark: SparkSession, root: str, path: str) -> list[str]:
     return dates
 
 
-def _fresh_register(spark: SparkSession, root: str, job: str) -> str:
+def fresh_register(spark: SparkSession, root: str, job: str) -> str:
     configure(spark)
     path = f"{run_folder(spark, job)}/register"
     build_register(spark, root, path)
@@ -41,20 +41,20 @@ def _fresh_register(spark: SparkSession, root: str, job: str) -> str:
 
 def run_register_version_as_of(spark: SparkSession, root: str, version: int = 0) -> DataFrame:
     """The register as it stood at ``version`` (by default the first, oldest one)."""
-    path = _fresh_register(spark, root, "register_version_as_of")
+    path = fresh_register(spark, root, "register_version_as_of")
     return rg.read_version(spark, path, version).select(*OUTPUT_COLUMNS)
 
 
 def run_register_timestamp_as_of(spark: SparkSession, root: str, after_commit: int = 1) -> DataFrame:
     """The register as of half a day after commit ``after_commit`` (the newest version committed by then)."""
-    path = _fresh_register(spark, root, "register_timestamp_as_of")
+    path = fresh_register(spark, root, "register_timestamp_as_of")
     vs = rg.versions(spark, path)
     _, at = vs[min(after_commit, len(vs) - 1)]
-    return rg.read_as_of(spark, path, rg._as_utc(at) + timedelta(hours=12)).select(*OUTPUT_COLUMNS)
+    return rg.read_as_of(spark, path, rg.as_utc(at) + timedelta(hours=12)).select(*OUTPUT_COLUMNS)
 
 
 def run_register_history(spark: SparkSession, root: str) -> DataFrame:
-    path = _fresh_register(spark, root, "register_history")
+    path = fresh_register(spark, root, "register_history")
     return rg.history(spark, path).select("version", "committed_at", "operation", "row_count")
 
 
@@ -74,7 +74,7 @@ def set_status(spark: SparkSession, path: str, station_ids: list[str], status: s
 
 def run_register_update(spark: SparkSession, root: str) -> DataFrame:
     """Suspend the first five stations by id (and an id not in the register, which changes nothing)."""
-    path = _fresh_register(spark, root, "register_update")
+    path = fresh_register(spark, root, "register_update")
     _, df = _latest(spark, path)
     ids = [r[0] for r in df.select("station_id").orderBy("station_id").limit(5).collect()]
     return set_status(spark, path, ids + ["not-a-station"], "statusSuspended")
@@ -82,7 +82,7 @@ def run_register_update(spark: SparkSession, root: str) -> DataFrame:
 
 def run_register_delete(spark: SparkSession, root: str, now: datetime = REPLAY_TIME) -> DataFrame:
     """Commit a version without the closed stations; a null status keeps the row."""
-    path = _fresh_register(spark, root, "register_delete")
+    path = fresh_register(spark, root, "register_delete")
     _, df = _latest(spark, path)
     kept = rg.delete_where(df, F.col("status").endswith(CLOSED_STATUS))
     v = rg.commit(kept, path, "DELETE", committed_at=now)
@@ -91,7 +91,7 @@ def run_register_delete(spark: SparkSession, root: str, now: datetime = REPLAY_T
 
 def run_register_add_column(spark: SparkSession, root: str, now: datetime = REPLAY_TIME) -> DataFrame:
     """Commit a version with a new ``phone`` column, null on every existing row."""
-    path = _fresh_register(spark, root, "register_add_column")
+    path = fresh_register(spark, root, "register_add_column")
     _, df = _latest(spark, path)
     v = rg.commit(rg.add_column(df, "phone", "string"), path, "ADD COLUMNS", committed_at=now)
     return rg.read_version(spark, path, v).select(*OUTPUT_COLUMNS, "phone")
