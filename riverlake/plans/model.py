@@ -34,7 +34,7 @@ def training_rows(features_typed: DataFrame, warnings: DataFrame, areas: DataFra
         .groupBy(F.col("river_or_sea").alias("river_name")).agg(F.count(F.lit(1)).alias("river_warnings"))
     )
     rows = calendar_fields(features_typed.where(F.col("water_level").isNotNull())).join(
-        F.broadcast(river_warnings), "river_name", "left")  # one row per river: bounded by the register
+        river_warnings, "river_name", "left")
     return rows.select(
         "reading_datetime",
         F.coalesce("rolling_avg_3h", "water_level").alias("rolling_avg_3h"),
