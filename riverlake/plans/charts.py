@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverlake.operators.quantiles import approx_quantiles
+from riverlake.operators.serving import calendar_fields
 from riverlake.plans.context import FeedTables
 from riverlake.session import run_folder
 from riverlake.sources.tables import table_exists, table_path
@@ -67,9 +68,12 @@ def busiest_stations(historical: DataFrame, k: int) -> DataFrame:
     )
 
 
-def top_station_series(historical: DataFrame, k: int = 5) -> DataFrame:
-    """Time-ordered levels of the ``k`` stations with the most readings."""
-    top = F.broadcast(busiest_stations(historical, k))  # bounded: k rows
+def top_station_series(historical: DataFrame, k: int = 5, ranking: DataFrame | None = None) -> DataFrame:
+    """Time-ordered levels of the ``k`` stations with the most readings.
+
+    ``ranking`` may give the same readings without derived columns (cheaper to count).
+    """
+    top = F.broadcast(busiest_stations(historical if ranking is None else ranking, k))  # bounded: k rows
     return (
         historical.join(top, "station_id", "left_semi")
         .select("station_id", "reading_id", "reading_datetime", "water_level")
@@ -192,7 +196,8 @@ def run_level_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_top_station_series(spark: SparkSession, root: str) -> DataFrame:
-    return top_station_series(FeedTables(spark, root).historical)
+    t = FeedTables(spark, root)
+    return top_station_series(t.historical, ranking=t.historical_base)
 
 
 def run_warnings_by_severity(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +209,8 @@ def run_top_warning_areas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_level_time_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return level_time_correlation(FeedTables(spark, root).historical)
+    # the historical readings with their calendar fields; the rolling mean is not needed here
+    return level_time_correlation(calendar_fields(FeedTables(spark, root).historical_base))
 
 
 def run_high_water_points(spark: SparkSession, root: str) -> DataFrame:

@@ -156,9 +156,9 @@ def _latest_day(df: DataFrame) -> date | None:
 def run_station_history(spark: SparkSession, root: str) -> DataFrame:
     """History of the busiest historical station up to its latest reading day."""
     t = FeedTables(spark, root)
-    top = busiest_stations(t.historical_base, 1).first()
+    top = busiest_stations(t.historical_base_saved, 1).first()
     station = top["station_id"] if top else ""
-    end = _latest_day(t.historical_base.where(F.col("station_id") == station)) or date(1970, 1, 1)
+    end = _latest_day(t.historical_base_saved.where(F.col("station_id") == station)) or date(1970, 1, 1)
     return station_history(t.raw("reading_items"), station, end)
 
 
