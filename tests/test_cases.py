@@ -6,7 +6,6 @@ import os
 import tempfile
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from riverlake.functions import id_from_uri
 from riverlake.operators.gold import gold_flood_warnings
