@@ -31,14 +31,18 @@ def station_series(
     bucket: timedelta = timedelta(days=1),
     with_std: bool = False,
     with_change: bool = False,
+    with_count: bool = False,
+    include_current: bool = True,
 ) -> DataFrame:
     """Add rolling statistics of ``value`` over ``[t - span, t]`` per ``key``.
 
     Adds ``rolling_avg`` (mean of non-null values in the frame), optionally
     ``rolling_std`` (sample deviation, null below two values) and
     ``level_change`` (value minus the previous row's value, rows ordered by
-    ``time`` then ``tie``; null on the first row or when either value is null).
-    Rows with a null ``time`` must be removed beforehand.
+    ``time`` then ``tie``; null on the first row or when either value is null)
+    and ``rolling_count`` (non-null values in the frame).  With
+    ``include_current=False`` the frame is ``[t - span, t)``: rows at the same
+    time are left out.  Rows with a null ``time`` must be removed beforehand.
     """
     span_us, bucket_us = _micros(span), _micros(bucket)
     cols = df.columns
@@ -48,10 +52,12 @@ def station_series(
         "_b", F.explode(F.sequence(F.col("_home"), F.floor((F.col("_us") + F.lit(span_us)) / F.lit(bucket_us))))
     )
     part = Window.partitionBy(key, "_b")
-    frame = part.orderBy("_us").rangeBetween(-span_us, 0)
+    frame = part.orderBy("_us").rangeBetween(-span_us, 0 if include_current else -1)
     feats = [F.avg(value).over(frame).alias("rolling_avg")]
     if with_std:
         feats.append(F.stddev_samp(value).over(frame).alias("rolling_std"))
+    if with_count:
+        feats.append(F.count(value).over(frame).alias("rolling_count"))
     if with_change:
         feats.append(F.lag(F.struct(F.col(value).alias("v")), 1).over(part.orderBy("_us", tie)).alias("_prev"))
     out = copies.select(*cols, "_b", "_home", *feats).where(F.col("_b") == F.col("_home"))
@@ -67,6 +73,6 @@ def station_series(
     joined = out.join(before, [key, "_b"], "left")
     prev_value = F.when(F.col("_prev").isNotNull(), F.col("_prev.v")).otherwise(F.col("_fallback.v"))
     return joined.select(
-        *cols, *[f for f in ("rolling_avg", "rolling_std") if f in out.columns],
+        *cols, *[f for f in ("rolling_avg", "rolling_std", "rolling_count") if f in out.columns],
         (F.col(value) - prev_value).alias("level_change"),
     )

@@ -121,6 +121,23 @@ def measure_gaps(reading_items: DataFrame, min_gap: timedelta = timedelta(hours=
     )
 
 
+def level_anomalies(historical: DataFrame, span: timedelta = timedelta(hours=3), z: float = 3.0,
+                    min_readings: int = 3) -> DataFrame:
+    """Historical readings more than ``z`` deviations from the mean of the same measure's readings
+    in the ``span`` before them (at least ``min_readings`` of them, with a non-zero deviation)."""
+    levels = historical.where(F.col("water_level").isNotNull())
+    stats = station_series(levels, key="measure", span=span, with_std=True, with_count=True, include_current=False)
+    score = (F.col("water_level") - F.col("rolling_avg")) / F.col("rolling_std")
+    return (
+        stats.where((F.col("rolling_count") >= min_readings) & (F.col("rolling_std") > 0))
+        .withColumn("z_score", score)
+        .where(F.abs(F.col("z_score")) > F.lit(z))
+        .select("measure", "station_id", "reading_id", "reading_datetime", "water_level",
+                F.col("rolling_avg").alias("previous_mean"), F.col("rolling_std").alias("previous_std"),
+                F.col("rolling_count").alias("previous_readings"), "z_score")
+    )
+
+
 SLOTS_PER_DAY = 96  # readings on the 15-minute grid in one UTC day
 
 
@@ -175,3 +192,7 @@ def run_measure_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def run_station_reading_coverage(spark: SparkSession, root: str) -> DataFrame:
     return station_reading_coverage(FeedTables(spark, root).raw("reading_items"))
+
+
+def run_level_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return level_anomalies(FeedTables(spark, root).historical_base)

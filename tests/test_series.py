@@ -82,3 +82,15 @@ def test_spans_shorter_and_longer_than_a_bucket(spark, hours):
     for _, rid, t, _v in rows:
         frame = [x[3] for x in rows if t - timedelta(hours=hours) <= x[2] <= t]
         assert _close(got[rid], sum(frame) / len(frame))
+
+
+def test_frame_before_the_current_time(spark):
+    rows = [("A", "a1", T0, 1.0), ("A", "a2", T0 + timedelta(hours=1), 3.0), ("A", "a3", T0 + timedelta(hours=1), 5.0),
+            ("A", "a4", T0 + timedelta(hours=4), 7.0), ("A", "a5", T0 + timedelta(hours=4, minutes=1), None)]
+    df = spark.createDataFrame(rows, "station_id string, reading_id string, reading_datetime timestamp, water_level double")
+    got = {r["reading_id"]: (r["rolling_avg"], r["rolling_count"])
+           for r in station_series(df, with_count=True, include_current=False).collect()}
+    for _, rid, t, _v in rows:
+        frame = [x[3] for x in rows if t - timedelta(hours=3) <= x[2] < t and x[3] is not None]
+        want = (sum(frame) / len(frame) if frame else None, len(frame))
+        assert _close(got[rid][0], want[0]) and got[rid][1] == want[1], (rid, got[rid], want)
