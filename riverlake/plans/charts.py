@@ -148,40 +148,47 @@ def warning_details(warnings: DataFrame) -> DataFrame:
     return warnings.select("county", "severity", "severity_level", "description")
 
 
-SUMMARY_SCHEMA = (
-    "total_stations bigint, total_warnings bigint, severity_counts map<string,bigint>, "
-    "min_level double, avg_level double, max_level double"
-)
+SUMMARY_FIELDS = [
+    ("total_stations", "bigint"), ("total_warnings", "bigint"), ("severity_counts", "map<string,bigint>"),
+    ("min_level", "double"), ("avg_level", "double"), ("max_level", "double"),
+]
 
 
 def dashboard_summary(
     spark: SparkSession, out_path: str,
     stations: DataFrame | None, warnings: DataFrame | None, levels: DataFrame | None,
 ) -> DataFrame:
-    """One summary document; figures of an absent table are null and left out of the document.
+    """One summary row and JSON document; figures of an absent table are null and left out of the document.
 
-    The JSON document is written as a text file under ``out_path`` and the
-    summary row (with ``document``) is returned.
+    Each present table gives a one-row aggregate holding its own figures; the
+    rows are unioned and folded into one row, whose document is written as a
+    text file under ``out_path``.
     """
-    total_stations = stations.count() if stations is not None else None
-    total_warnings = severity_counts = None
+    parts = []
+    if stations is not None:
+        parts.append(stations.agg(F.count(F.lit(1)).alias("total_stations")))
     if warnings is not None:
         per = warnings.groupBy("severity").agg(F.count(F.lit(1)).alias("k"))
-        agg = per.agg(
-            F.sum("k").alias("n"),
-            F.map_from_entries(F.collect_list(F.when(F.col("severity").isNotNull(), F.struct("severity", "k")))).alias("m"),
-        ).first()
-        total_warnings = int(agg["n"] or 0)
-        severity_counts = dict(agg["m"] or {})
-    lo = mean = hi = None
+        parts.append(per.agg(
+            F.coalesce(F.sum("k"), F.lit(0)).alias("total_warnings"),
+            F.map_from_entries(F.coalesce(
+                F.collect_list(F.when(F.col("severity").isNotNull(), F.struct("severity", "k"))),
+                F.array())).alias("severity_counts"),
+        ))
     if levels is not None:
-        s = levels.agg(F.min("water_level"), F.avg("water_level"), F.max("water_level")).first()
-        lo, mean, hi = s[0], s[1], s[2]
-    row = spark.createDataFrame(
-        [(total_stations, total_warnings, severity_counts, lo, mean, hi)], SUMMARY_SCHEMA)
-    doc = row.withColumn("document", F.to_json(F.struct(*[F.col(c) for c in row.columns])))
+        parts.append(levels.agg(F.min("water_level").alias("min_level"), F.avg("water_level").alias("avg_level"),
+                                F.max("water_level").alias("max_level")))
+    rows = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in SUMMARY_FIELDS))
+    for part in parts:
+        rows = rows.unionByName(part.select(*[
+            (F.col(n) if n in part.columns else F.lit(None)).cast(t).alias(n) for n, t in SUMMARY_FIELDS]))
+    one = rows.groupBy(F.lit(0).alias("_one")).agg(*[F.first(n, ignorenulls=True).alias(n) for n, _ in SUMMARY_FIELDS])
+    doc = one.select(*[n for n, _ in SUMMARY_FIELDS]).withColumn(
+        "document", F.to_json(F.struct(*[F.col(n) for n, _ in SUMMARY_FIELDS])))
     doc.select("document").coalesce(1).write.mode("overwrite").text(out_path)
-    return doc
+    return spark.read.text(out_path).select(
+        F.from_json("value", ", ".join(f"{n} {t}" for n, t in SUMMARY_FIELDS)).alias("d"), F.col("value").alias("document")
+    ).select(*[F.col(f"d.{n}").alias(n) for n, _ in SUMMARY_FIELDS], "document")
 
 
 # Runners: (spark, root) -> DataFrame over the landed tables under ``root``.

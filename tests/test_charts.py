@@ -93,3 +93,11 @@ def test_station_alerts_on_hand_made_rows(spark):
     out = station_alerts(stations, levels, history, warnings, areas).collect()
     assert [(r["station_id"], r["reading_id"], r["station_q90"], r["warnings_in_force"]) for r in out] == [
         ("S1", "r1", 9.0, 1)]
+
+
+def test_dashboard_summary_of_empty_tables(spark, sf001):
+    t = FeedTables(spark, sf001)
+    row = charts.dashboard_summary(spark, tempfile.mkdtemp(prefix="riverlake-test-") + "/doc",
+                                   t.stations.limit(0), t.warnings.limit(0), t.water_levels.limit(0)).first()
+    assert (row["total_stations"], row["total_warnings"], row["severity_counts"]) == (0, 0, {})
+    assert row["min_level"] is None and row["max_level"] is None
