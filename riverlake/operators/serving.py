@@ -175,8 +175,8 @@ def station_features(
     st = stations.select("station_id", "station_name", "station_type", "latitude", "longitude", "river_name", "town")
     joined = series.join(st, "station_id", "inner")
     return joined.select(
-        *[c for c in FEATURE_COLUMNS if c not in ("rolling_avg_3h", "rolling_std_3h", "risk_level", "processed_at", "level_change")],
-        "level_change",
+        "station_id", "station_name", "latitude", "longitude", "river_name", "town", "reading_id",
+        "reading_datetime", "water_level", "level_change",
         F.col("rolling_avg").alias("rolling_avg_3h"),
         F.col("rolling_std").alias("rolling_std_3h"),
         risk_level(F.col("water_level"), high, medium).alias("risk_level"),
