@@ -88,6 +88,27 @@ def _typed_readings(per_id: DataFrame, now: datetime | Column) -> DataFrame:
     )
 
 
+LATEST_COLUMNS = ["measure", "station_id", "reading_id", "reading_datetime", "value"]
+
+
+def typed_per_id(per_id: DataFrame) -> DataFrame:
+    """One-row-per-id readings with station and parsed time (``value`` kept as is)."""
+    return per_id.select(
+        F.col("id").alias("reading_id"),
+        "measure",
+        station_from_measure("measure").alias("station_id"),
+        parse_iso_time("date_time").alias("reading_datetime"),
+        "value",
+    )
+
+
+def newest_per_measure(per_id: DataFrame) -> DataFrame:
+    """Newest reading per measure (ties: greatest id) over one chosen row per reading id."""
+    timed = typed_per_id(per_id).where(F.col("reading_datetime").isNotNull())
+    latest = latest_per_key(timed, ["measure"], [F.col("reading_datetime"), F.col("reading_id")])
+    return latest.select(*LATEST_COLUMNS)
+
+
 def serving_water_levels(reading_items: DataFrame, now: datetime | Column) -> DataFrame:
     """Latest-readings serving table: one row per reading id with station, typed time and level."""
     feed = reading_items.where(F.col("feed") == WATER_LEVELS_FEED).drop("feed")

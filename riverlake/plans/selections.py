@@ -8,29 +8,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverlake.functions import parse_iso_time, station_from_measure
-from riverlake.operators.dedup import latest_per_key
-from riverlake.operators.serving import readings_per_id
+from riverlake.functions import station_from_measure
+from riverlake.operators.serving import newest_per_measure, readings_per_id, typed_per_id
 from riverlake.plans.charts import busiest_stations
 from riverlake.plans.context import FeedTables
 from riverlake.operators.series import station_series
 
-LATEST_COLUMNS = ["measure", "station_id", "reading_id", "reading_datetime", "value"]
-
-
 def typed_readings(reading_items: DataFrame) -> DataFrame:
     """Readings of both feeds, one row per id, with station and parsed time."""
-    return _typed(readings_per_id(reading_items.drop("feed")))
-
-
-def _typed(per_id: DataFrame) -> DataFrame:
-    return per_id.select(
-        F.col("id").alias("reading_id"),
-        "measure",
-        station_from_measure("measure").alias("station_id"),
-        parse_iso_time("date_time").alias("reading_datetime"),
-        "value",
-    )
+    return typed_per_id(readings_per_id(reading_items.drop("feed")))
 
 
 def latest_readings(reading_items: DataFrame) -> DataFrame:
@@ -42,13 +28,6 @@ def latest_readings(reading_items: DataFrame) -> DataFrame:
     return newest_per_measure(readings_per_id(reading_items.drop("feed")))
 
 
-def newest_per_measure(per_id: DataFrame) -> DataFrame:
-    """Newest reading per measure (ties: greatest id) over one chosen row per reading id."""
-    timed = _typed(per_id).where(F.col("reading_datetime").isNotNull())
-    latest = latest_per_key(timed, ["measure"], [F.col("reading_datetime"), F.col("reading_id")])
-    return latest.select(*LATEST_COLUMNS)
-
-
 STATION_LIST_COLUMNS = ["station_id", "station_name", "station_type", "river_name", "town", "latitude", "longitude"]
 
 
