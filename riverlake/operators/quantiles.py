@@ -42,13 +42,17 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], ranges:
         .agg(F.count(F.lit(1)).alias("c"))
     ).persist()
     try:
-        stats = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).first()
-        n, distinct = int(stats["n"] or 0), int(stats["d"] or 0)
+        def cut_points(r: int):
+            return F.percentile_approx("v", [i / r for i in range(1, r)], 4 * r).alias("cuts")
+
+        stats = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d"), cut_points(ranges)).first()
+        n, distinct, cuts = int(stats["n"] or 0), int(stats["d"] or 0), stats["cuts"]
         if n == 0:
             return [None for _ in probs], 0
-        ranges = max(ranges, -(-distinct // max_per_range))
-        cuts = counts.agg(
-            F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 4 * ranges).alias("cuts")).first()["cuts"]
+        if distinct > ranges * max_per_range:
+            # many distinct values: cut finer so each range stays small
+            ranges = -(-distinct // max_per_range)
+            cuts = counts.agg(cut_points(ranges)).first()["cuts"]
         splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
         ranged = Bucketizer(splits=splits, inputCol="v", outputCol="r").transform(counts)
         totals = sorted((int(r["r"]), int(r["t"])) for r in ranged.groupBy("r").agg(F.sum("c").alias("t")).collect())

@@ -41,3 +41,11 @@ def test_approx_quantiles_stay_within_rank_error(spark):
     for q, got in ((0.9, high), (0.7, medium)):
         ranks = [i + 1 for i, v in enumerate(s) if v == got]
         assert any(abs(r - math.ceil(q * n)) <= 0.1 * n for r in ranks)
+
+
+def test_exact_quantiles_cut_finer_when_values_are_many(spark):
+    rnd = random.Random(1)
+    values = [rnd.random() for _ in range(5000)] + [0.5] * 100
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got, n = exact_quantiles(df, "v", [0.9, 0.7], ranges=4, max_per_range=100)
+    assert n == len(values) and got == [_inverse_cdf(values, 0.9), _inverse_cdf(values, 0.7)]
