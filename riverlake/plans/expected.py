@@ -21,7 +21,7 @@ def _load(name: str) -> tuple[list[str], str]:
     for line in text.splitlines():
         if line.startswith("-- uses:"):
             uses += [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
-        else:
+        elif not line.startswith("--"):
             body.append(line)
     return uses, "\n".join(body).strip().rstrip(";")
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from riverlake.functions import station_from_measure
 from riverlake.operators.series import station_series
 from riverlake.operators.serving import newest_per_measure, readings_per_id, typed_per_id
-from riverlake.plans.charts import busiest_stations
 from riverlake.plans.context import FeedTables
 
 
@@ -153,9 +152,12 @@ def _latest_day(df: DataFrame) -> date | None:
 def run_station_history(spark: SparkSession, root: str) -> DataFrame:
     """History of the busiest historical station up to its latest reading day."""
     t = FeedTables(spark, root)
-    top = busiest_stations(t.historical_base_saved, 1).first()
-    station = top["station_id"] if top else ""
-    end = _latest_day(t.historical_base_saved.where(F.col("station_id") == station)) or date(1970, 1, 1)
+    top = (
+        t.historical_base.groupBy("station_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.to_date("reading_datetime")).alias("last_day"))
+        .orderBy(F.col("n").desc(), F.col("station_id").asc()).first()
+    )
+    station, end = (top["station_id"], top["last_day"]) if top else ("", date(1970, 1, 1))
     return station_history(t.raw("reading_items"), station, end)
 
 
