@@ -321,6 +321,23 @@ def warning_episodes(warning_items: DataFrame) -> DataFrame:
     )
 
 
+def river_daily_trend(features: DataFrame) -> DataFrame:
+    """Per river and UTC day: mean change from each station's previous reading, readings and stations.
+
+    A positive mean means the river's stations were rising that day.
+    """
+    rows = features.where(F.col("river_name").isNotNull())
+    return rows.groupBy("river_name", F.to_date("reading_datetime").alias("reading_date")).agg(
+        F.avg("level_change").alias("avg_level_change"),
+        F.count(F.lit(1)).alias("reading_count"),
+        F.countDistinct("station_id").alias("station_count"),
+    )
+
+
+def run_river_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    return river_daily_trend(FeedTables(spark, root).features)
+
+
 def run_warning_episodes(spark: SparkSession, root: str) -> DataFrame:
     return warning_episodes(FeedTables(spark, root).raw("warning_items"))
 
