@@ -338,6 +338,34 @@ def run_river_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return river_daily_trend(FeedTables(spark, root).features)
 
 
+def county_risk_daily(features: DataFrame, areas: DataFrame, warnings: DataFrame) -> DataFrame:
+    """Per county and UTC day: distinct stations on its rivers with HIGH readings, and warning episodes
+    (warning id and raise time) raised on its areas; a county-day with either appears, the other count 0."""
+    counties = areas.where(F.col("county").isNotNull())
+    high = (
+        features.where(F.col("risk_level") == "HIGH")
+        .select(F.col("river_name").alias("river_or_sea"), "station_id", F.to_date("reading_datetime").alias("day"))
+        .join(counties.select("county", "river_or_sea").distinct(), "river_or_sea")
+        .groupBy("county", "day").agg(F.countDistinct("station_id").alias("high_risk_stations"))
+    )
+    raised = (
+        warnings.where(F.col("time_raised").isNotNull())
+        .select(F.col("flood_area_id").alias("area_id"), "warning_id", "time_raised", F.to_date("time_raised").alias("day"))
+        .join(counties.select("area_id", "county"), "area_id")
+        .groupBy("county", "day").agg(F.countDistinct("warning_id", "time_raised").alias("warnings_raised"))
+    )
+    return high.join(raised, ["county", "day"], "full").select(
+        "county", "day",
+        F.coalesce("high_risk_stations", F.lit(0)).alias("high_risk_stations"),
+        F.coalesce("warnings_raised", F.lit(0)).alias("warnings_raised"),
+    )
+
+
+def run_county_risk_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = FeedTables(spark, root)
+    return county_risk_daily(t.features, t.areas, t.warnings)
+
+
 def run_warning_episodes(spark: SparkSession, root: str) -> DataFrame:
     return warning_episodes(FeedTables(spark, root).raw("warning_items"))
 
