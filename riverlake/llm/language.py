@@ -82,12 +82,12 @@ def fit_language_model(sample: pd.DataFrame) -> LanguageModel:
         for start, end in zip(bounds[:-1], bounds[1:]):
             ids, counts = np.unique(columns[:, start:end], return_counts=True)
             keep = ids < COLUMNS
-            rows.append((ids[keep], counts[keep] / max(end - start, 1)))
+            rows.append((ids[keep].astype(np.int32), (counts[keep] / max(end - start, 1)).astype(np.float32)))
             sizes.append(end - start)
     seen = np.bincount(np.concatenate([ids for ids, _ in rows]), minlength=COLUMNS)
     rarity = np.log((1 + len(rows)) / (1 + seen)) + 1.0
-    bias = np.array([COLUMNS])
-    examples = [(np.concatenate([ids, bias]), np.append(share * rarity[ids] * SCALE, 1.0)) for ids, share in rows]
+    bias = np.array([COLUMNS], np.int32)
+    examples = [(np.concatenate([ids, bias]), np.append(share * rarity[ids] * SCALE, 1.0).astype(np.float32)) for ids, share in rows]
     targets = (sample["label"].to_numpy()[:, None] == np.array(languages)[None, :]).astype(float)
     kept_out = np.arange(len(examples)) % 5 == 4
     weights = linear.fit([e for e, out in zip(examples, kept_out) if not out], targets[~kept_out], COLUMNS + 1,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 
@@ -40,7 +42,7 @@ class Ftrl:
         self.squares[ids] = grown
 
 
-def fit(examples: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, size: int, *, rate: float, l1: float,
+def fit(examples: Sequence[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, size: int, *, rate: float, l1: float,
         l2: float, epochs: int, link, seed: int = 7) -> np.ndarray:
     """Weights after ``epochs`` shuffled passes; ``link`` turns summed weights into probabilities."""
     model = Ftrl(size, targets.shape[1], rate, l1, l2)

@@ -84,7 +84,7 @@ def fit_quality_model(sample: pd.DataFrame, positive_share: float, *, epochs: in
         for i in range(len(chunk)):
             rows, counts = np.unique(np.concatenate([r[b[i] : b[i + 1]] for r, b in parts] or [np.zeros(0, np.int64)]),
                                      return_counts=True)
-            examples.append((rows, counts / max(counts.sum(), 1)))
+            examples.append((rows.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)))
     labels = sample["label"].to_numpy().astype(int)
     chance = np.random.default_rng(11)
     vectors = chance.normal(0, 1 / WIDTH, (ROWS, WIDTH)).astype(np.float32)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -49,13 +50,23 @@ def word_columns(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityChain:
-    """Per category: feature weights, weights of the earlier categories' probabilities, and a constant."""
+    """Per category: feature weights, weights of the earlier categories' probabilities, and a constant.
+
+    Few features keep a weight, so only those are sent to the tasks.
+    """
 
     categories: list[str]
-    words: np.ndarray  # features x categories
+    features: np.ndarray
+    weights: np.ndarray  # features x categories
     earlier: np.ndarray  # categories x categories, row i feeds column j > i
     bias: np.ndarray
 
+    @cached_property
+    def words(self) -> np.ndarray:
+        table = np.zeros((COLUMNS, len(self.categories)), np.float32)
+        table[self.features] = self.weights
+        return table
+
     def probabilities(self, chunk: texts.Chunk) -> np.ndarray:
         columns, bounds = word_columns(chunk)
         total = texts.per_text_sum(self.words[columns], bounds) + self.bias
@@ -70,28 +81,47 @@ class ToxicityChain:
         return pa.StructArray.from_arrays([pa.array(rows[:, j]) for j in range(rows.shape[1])], self.categories)
 
 
+@dataclass
+class Examples:
+    """Word features of value one, then extra values and a constant, put together when asked for."""
+
+    rows: list[np.ndarray]
+    extra: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        values = np.append(self.extra[i], 1.0)
+        return (np.concatenate([self.rows[i], COLUMNS + np.arange(len(values))]),
+                np.concatenate([np.ones(len(self.rows[i])), values]))
+
+
 def _fit_one(rows: list[np.ndarray], extra: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Weights for word features, then the extra values, then a constant."""
-    more = COLUMNS + np.arange(extra.shape[1] + 1)
-    examples = [(np.concatenate([ids, more]), np.concatenate([np.ones(len(ids)), e, [1.0]])) for ids, e in zip(rows, extra)]
-    return linear.fit(examples, target[:, None].astype(float), COLUMNS + len(more), rate=1.0, l1=3.0, l2=0.05, epochs=4,
-                      link=linear.sigmoid)[:, 0]
+    return linear.fit(Examples(rows, extra), target[:, None].astype(float), COLUMNS + extra.shape[1] + 1, rate=1.0, l1=3.0,
+                      l2=0.05, epochs=4, link=linear.sigmoid)[:, 0]
 
 
-def fit_chain(sample: pd.DataFrame, categories: list[str], folds: int = 3) -> ToxicityChain:
-    """Fit one model per category column (0 or 1) of a sample, in the given order."""
+def sample_features(bodies: pd.Series) -> list[np.ndarray]:
     rows = []
-    for chunk in texts.chunks(pa.array(sample["text"], pa.string())):
+    for chunk in texts.chunks(pa.array(bodies, pa.string())):
         columns, bounds = word_columns(chunk)
-        rows += np.split(columns, bounds[1:-1])
+        rows += np.split(columns.astype(np.int32), bounds[1:-1])
+    return rows
+
+
+def fit_chain(rows: list[np.ndarray], targets: dict[str, np.ndarray], folds: int = 3) -> ToxicityChain:
+    """Fit one model for each category's targets (0 or 1), in the given order, on the features of a sample."""
+    categories = list(targets)
     fold = np.arange(len(rows)) % folds
     n = len(categories)
-    chain = ToxicityChain(categories, np.zeros((COLUMNS, n), np.float32), np.zeros((n, n)), np.zeros(n))
+    words, earlier, bias = np.zeros((COLUMNS, n), np.float32), np.zeros((n, n)), np.zeros(n)
     extra = np.zeros((len(rows), 0))
     for j, name in enumerate(categories):
-        target = sample[name].to_numpy()
+        target = targets[name]
         weights = _fit_one(rows, extra, target)
-        chain.words[:, j], chain.earlier[:j, j], chain.bias[j] = weights[:COLUMNS], weights[COLUMNS:-1], weights[-1]
+        words[:, j], earlier[:j, j], bias[j] = weights[:COLUMNS], weights[COLUMNS:-1], weights[-1]
         if j + 1 < n:
             unseen = np.zeros(len(rows))
             for k in range(folds):
@@ -99,20 +129,19 @@ def fit_chain(sample: pd.DataFrame, categories: list[str], folds: int = 3) -> To
                 for i in np.flatnonzero(fold == k):
                     unseen[i] = w[rows[i]].sum() + extra[i] @ w[COLUMNS:-1] + w[-1]
             extra = np.column_stack([extra, linear.sigmoid(unseen)])
-    return chain
+    used = np.flatnonzero(words.any(axis=1))
+    return ToxicityChain(categories, used, words[used], earlier, bias)
 
 
-def grade(sample: pd.DataFrame) -> pd.DataFrame:
-    """Add the graded category ``repeated``: toxic texts with at least three telling words.
+def heavily_toxic(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Which toxic texts hold at least six telling features, such as three telling words with their beginnings.
 
-    Telling words are the letter runs found in several toxic texts of the sample and in
-    no other one.
+    Telling features occur in several toxic texts of the sample and in no other one.
     """
-    found = sample["text"].str.lower().str.findall(r"[^\W\d_]+").map(set)
-    toxic = sample["toxic"] == 1
-    seen = found[toxic].explode().value_counts()
-    telling = set(seen.index[seen >= max(3, 0.005 * toxic.sum())]) - set(found[~toxic].explode())
-    return sample.assign(repeated=(toxic & (found.map(lambda w: len(w & telling)) >= 3)).astype(int))
+    seen = [np.bincount(np.concatenate([r for r, t in zip(rows, toxic) if t == k] or [np.zeros(0, np.int32)]), minlength=COLUMNS)
+            for k in (0, 1)]
+    telling = (seen[0] == 0) & (seen[1] >= max(3, 0.005 * toxic.sum()))
+    return np.array([int(t == 1 and telling[r].sum() >= 6) for r, t in zip(rows, toxic)])
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", per_label: int = 4000) -> ToxicityChain | None:
@@ -128,7 +157,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id"
     sample, _ = labelled_sample(known, per_label)
     if sample.empty:
         return None
-    return fit_chain(grade(sample.rename(columns={"label": "toxic"})), ["repeated", "toxic"])
+    rows, toxic = sample_features(sample.pop("text")), sample["label"].to_numpy()
+    return fit_chain(rows, {"repeated": heavily_toxic(rows, toxic), "toxic": toxic})
 
 
 def toxicity(chain: ToxicityChain, text: Column, documents: DataFrame) -> Column:
