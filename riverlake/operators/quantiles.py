@@ -27,13 +27,12 @@ def _rank_target(q: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(q)) * n))
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], ranges: int = 64,
-                    max_per_range: int = 200_000) -> tuple[list[float | None], int]:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
+                    per_range: int = 50_000) -> tuple[list[float | None], int]:
     """Exact quantiles of the non-null values of ``column``; returns (values, n).
 
-    The distinct values are cut into ``ranges`` ranges (more when there are
-    over ``max_per_range`` distinct values per range), so the final ordered scan
-    touches at most a few ranges of bounded size.
+    The distinct values are cut into ranges of about ``per_range`` values, so the
+    final ordered scan touches at most a few ranges of bounded size.
     """
     counts = (
         df.select(F.col(column).cast("double").alias("v"))
@@ -42,17 +41,11 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], ranges:
         .agg(F.count(F.lit(1)).alias("c"))
     ).persist()
     try:
-        def cut_points(r: int):
-            return F.percentile_approx("v", [i / r for i in range(1, r)], 4 * r).alias("cuts")
-
-        stats = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d"), cut_points(ranges)).first()
-        n, distinct, cuts = int(stats["n"] or 0), int(stats["d"] or 0), stats["cuts"]
+        stats = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).first()
+        n, ranges = int(stats["n"] or 0), 2 + int(stats["d"]) // per_range
         if n == 0:
             return [None for _ in probs], 0
-        if distinct > ranges * max_per_range:
-            # many distinct values: cut finer so each range stays small
-            ranges = -(-distinct // max_per_range)
-            cuts = counts.agg(cut_points(ranges)).first()["cuts"]
+        cuts = counts.agg(F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 4 * ranges)).first()[0]
         splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
         ranged = Bucketizer(splits=splits, inputCol="v", outputCol="r").transform(counts)
         totals = sorted((int(r["r"]), int(r["t"])) for r in ranged.groupBy("r").agg(F.sum("c").alias("t")).collect())
@@ -79,7 +72,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], ranges:
 
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float], relative_error: float = 0.1) -> tuple[list[float | None], int]:
     """Quantiles with rank error at most ``relative_error * n``; returns (values, n)."""
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    accuracy = max(1, int(round(4.0 / relative_error)))  # well inside the promised error
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     row = vals.agg(F.percentile_approx("v", list(probs), accuracy).alias("qs"), F.count(F.lit(1)).alias("n")).first()
     n = int(row["n"])

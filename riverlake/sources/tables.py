@@ -68,34 +68,17 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read a landed table with its declared schema; filters and projections push into the scan.
-
-    ``spread_small=False`` keeps the scan's own partitions, whose row order is the
-    same on every attempt (needed where a row's position matters).
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    return spread(df) if spread_small else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give an input with fewer splits than the session's task slots one partition per slot.
-
-    A table stored as a few large row groups scans in a few tasks, which would
-    leave the map side of every later aggregation on those tasks.  Inputs that
-    already arrive in at least as many splits as there are slots (any table of
-    real size on a cluster) are returned unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a landed table with its declared schema; filters and projections push into the scan."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table can be found at ``path``."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            return False
+        raise
     return True

@@ -22,7 +22,7 @@ def test_exact_quantiles_match_sorting(spark, n, distinct):
     pool = [round(rnd.uniform(-999, 50), 3) for _ in range(distinct)]
     values = [rnd.choice(pool) for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
-    got, count = exact_quantiles(df, "v", [0.9, 0.7, 0.5, 0.0001, 1.0], ranges=16)
+    got, count = exact_quantiles(df, "v", [0.9, 0.7, 0.5, 0.0001, 1.0], per_range=10)
     assert count == n
     assert got == [_inverse_cdf(values, q) for q in (0.9, 0.7, 0.5, 0.0001, 1.0)]
 
@@ -47,5 +47,5 @@ def test_exact_quantiles_cut_finer_when_values_are_many(spark):
     rnd = random.Random(1)
     values = [rnd.random() for _ in range(5000)] + [0.5] * 100
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got, n = exact_quantiles(df, "v", [0.9, 0.7], ranges=4, max_per_range=100)
+    got, n = exact_quantiles(df, "v", [0.9, 0.7], per_range=100)
     assert n == len(values) and got == [_inverse_cdf(values, 0.9), _inverse_cdf(values, 0.7)]
