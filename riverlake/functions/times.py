@@ -12,8 +12,10 @@ MICROS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def parse_iso_time(c: ColumnOrName) -> Column:
     """ISO-8601 text as a timestamp: ``Z`` or an offset is honoured, zoneless text is UTC
-    (the session zone), fractions are kept; null, empty or unparseable text gives null."""
-    return _col(c).try_cast("timestamp")
+    (the session zone), fractions are kept; null, empty or unparseable text gives null, as does
+    text without a full date (a bare time would otherwise fall on today)."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), text.try_cast("timestamp"))
 
 
 def utc_text(c: ColumnOrName) -> Column:

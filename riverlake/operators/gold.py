@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverlake.functions import title_case, trim_spaces
+from riverlake.functions import parse_iso_time, title_case, trim_spaces
 
 
 def _now(now: datetime | Column) -> Column:
@@ -44,7 +44,7 @@ def gold_flood_areas(silver: DataFrame, now: datetime | Column) -> DataFrame:
 
 
 def _zoneless_time(c: str) -> Column:
-    return F.trim(F.col(c)).try_cast("timestamp")
+    return parse_iso_time(c)
 
 
 def gold_flood_warnings(silver: DataFrame, now: datetime | Column) -> DataFrame:

@@ -147,8 +147,8 @@ def serving_historical_readings(reading_items: DataFrame, now: datetime | Column
 def serving_warnings(warning_items: DataFrame, now: datetime | Column) -> DataFrame:
     """Warning serving table; rows equal in every column but the poll date count once."""
     distinct = warning_items.drop("date").distinct()
-    raised = F.col("time_raised").try_cast("timestamp")
-    changed = F.col("time_message_changed").try_cast("timestamp")
+    raised = parse_iso_time("time_raised")
+    changed = parse_iso_time("time_message_changed")
     hours = (F.unix_micros(changed) - F.unix_micros(raised)) / F.lit(3_600_000_000.0)
     return distinct.select(
         last_segment("id").alias("warning_id"),

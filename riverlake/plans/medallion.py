@@ -23,7 +23,7 @@ GOLD_JOBS = {
     "gold_stations": ("station_items", None, g.gold_stations, False),
     "gold_flood_areas": ("area_items", None, g.gold_flood_areas, False),
     "gold_flood_warnings": ("warning_items", None, g.gold_flood_warnings, True),
-    "gold_water_levels": ("reading_items", WATER_LEVELS_FEED, g.gold_water_levels, True),
+    "gold_water_levels": ("reading_items", WATER_LEVELS_FEED, g.gold_water_levels, False),
     "gold_historical_readings": ("reading_items", HISTORICAL_FEED, g.gold_historical_readings, True),
 }
 
@@ -87,18 +87,20 @@ PROFILE_KEYS = {
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct non-null identifiers and exact repeats of each raw table (one row per table).
 
-    Each table is grouped once by all of its columns (map-side combined, so
-    repeated rows collapse before the shuffle); the three figures come from
+    Each table is grouped once by a digest of its whole rows and their identifier
+    (map-side combined, so repeated rows collapse before the shuffle); the three figures come from
     that grouping: total rows, distinct rows and distinct identifiers.
     """
     out = None
     for name, df in tables.items():
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+        whole = df.select(digest.alias("_row"), *PROFILE_KEYS[name]).groupBy("_row", *PROFILE_KEYS[name]).agg(
+            F.count(F.lit(1)).alias("_n"))
         row = whole.agg(
             F.lit(name).alias("table_name"),
-            F.sum("_n").cast("bigint").alias("row_count"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
             F.countDistinct(*PROFILE_KEYS[name]).alias("distinct_keys"),
-            (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
+            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
         )
         out = row if out is None else out.unionByName(row)
     return out

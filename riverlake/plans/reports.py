@@ -17,8 +17,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverlake.functions import last_segment, trim_spaces, utc_text
+from riverlake.functions import last_segment, parse_iso_time, trim_spaces, utc_text
 from riverlake.operators.dedup import latest_per_key
+from riverlake.operators.series import station_series
 from riverlake.plans.context import FeedTables
 
 DAILY_SINCE = datetime(2024, 1, 1)
@@ -245,23 +246,29 @@ def partition_profile(historical: DataFrame, k: int = 50, table_name: str = "his
     )
 
 
-def station_quantile(historical: DataFrame, q: float = 0.9) -> DataFrame:
-    """Per station the exact ``q`` quantile of its historical levels (smallest v with >= q*n levels <= v).
+def level_readings(readings: DataFrame) -> DataFrame:
+    """Readings of level measures (the word after the station in the measure's name), without the -999 marker."""
+    parameter = F.split(last_segment("measure"), "-")[1]
+    return readings.where((parameter == "level") & (F.col("water_level").isNull() | (F.col("water_level") != -999)))
 
-    Levels are first counted per (station, value), so the ordered window runs
-    over each station's distinct values rather than its readings.
+
+def measure_quantile(historical: DataFrame, q: float = 0.9) -> DataFrame:
+    """Per measure the exact ``q`` quantile of its historical levels (smallest v with >= q*n levels <= v).
+
+    Levels are first counted per (measure, value), so the ordered window runs
+    over each measure's distinct values rather than its readings.
     """
     num, den = Fraction(str(q)).numerator, Fraction(str(q)).denominator
-    counts = historical.where(F.col("water_level").isNotNull()).groupBy("station_id", "water_level").agg(
+    counts = historical.where(F.col("water_level").isNotNull()).groupBy("measure", "water_level").agg(
         F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("station_id")
+    w = Window.partitionBy("measure")
     cum = counts.select(
-        "station_id", "water_level",
+        "measure", "water_level",
         F.sum("c").over(w.orderBy("water_level").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
         F.sum("c").over(w).alias("n"),
     )
-    return cum.where(F.col("cum") * den >= F.col("n") * num).groupBy("station_id").agg(
-        F.min("water_level").alias("station_q90"))
+    return cum.where(F.col("cum") * den >= F.col("n") * num).groupBy("measure").agg(
+        F.min("water_level").alias("measure_q90"))
 
 
 def warnings_in_force(warning_items: DataFrame, areas: DataFrame) -> DataFrame:
@@ -277,18 +284,19 @@ def warnings_in_force(warning_items: DataFrame, areas: DataFrame) -> DataFrame:
 
 def station_alerts(stations: DataFrame, levels: DataFrame, historical: DataFrame, warning_items: DataFrame,
                    areas: DataFrame) -> DataFrame:
-    """Stations whose newest level is at or above their own 0.9 quantile while a warning is in force on their river."""
+    """Level measures whose newest reading is at or above their own 0.9 quantile while a warning is in force on the river."""
     newest = latest_per_key(
-        levels.where(F.col("reading_datetime").isNotNull()).select("station_id", "reading_id", "reading_datetime", "water_level"),
-        ["station_id"], [F.col("reading_datetime"), F.col("reading_id")])
+        level_readings(levels).where(F.col("reading_datetime").isNotNull()).select(
+            "station_id", "measure", "reading_id", "reading_datetime", "water_level"),
+        ["measure"], [F.col("reading_datetime"), F.col("reading_id")])
     return (
         stations.where(F.col("river_name").isNotNull()).select("station_id", "station_name", "river_name")
         .join(newest, "station_id")
-        .join(station_quantile(historical), "station_id")
+        .join(measure_quantile(level_readings(historical)), "measure")
         .join(warnings_in_force(warning_items, areas), "river_name")
-        .where(F.col("water_level") >= F.col("station_q90"))
-        .select("station_id", "station_name", "river_name", "reading_id", "reading_datetime", "water_level",
-                "station_q90", "warnings_in_force")
+        .where(F.col("water_level") >= F.col("measure_q90"))
+        .select("station_id", "station_name", "river_name", "measure", "reading_id", "reading_datetime", "water_level",
+                "measure_q90", "warnings_in_force")
     )
 
 
@@ -307,7 +315,7 @@ def warning_episodes(warning_items: DataFrame) -> DataFrame:
     """
     rows = warning_items.select(
         last_segment("id").alias("warning_id"),
-        F.trim(F.col("time_raised")).try_cast("timestamp").alias("time_raised"),
+        parse_iso_time("time_raised").alias("time_raised"),
         "severity_level", "date",
     )
     return rows.groupBy("warning_id", "time_raised").agg(
@@ -321,12 +329,13 @@ def warning_episodes(warning_items: DataFrame) -> DataFrame:
     )
 
 
-def river_daily_trend(features: DataFrame) -> DataFrame:
-    """Per river and UTC day: mean change from each station's previous reading, readings and stations.
+def river_daily_trend(stations: DataFrame, historical: DataFrame) -> DataFrame:
+    """Per river and UTC day: mean change from each level measure's previous reading, readings and stations.
 
-    A positive mean means the river's stations were rising that day.
+    A positive mean means the river was rising that day.
     """
-    rows = features.where(F.col("river_name").isNotNull())
+    rows = station_series(level_readings(historical), key="measure", with_change=True).join(
+        stations.where(F.col("river_name").isNotNull()).select("station_id", "river_name"), "station_id")
     return rows.groupBy("river_name", F.to_date("reading_datetime").alias("reading_date")).agg(
         F.avg("level_change").alias("avg_level_change"),
         F.count(F.lit(1)).alias("reading_count"),
@@ -335,7 +344,8 @@ def river_daily_trend(features: DataFrame) -> DataFrame:
 
 
 def run_river_daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    return river_daily_trend(FeedTables(spark, root).features)
+    t = FeedTables(spark, root)
+    return river_daily_trend(t.stations, t.historical_base)
 
 
 def county_risk_daily(features: DataFrame, areas: DataFrame, warnings: DataFrame) -> DataFrame:
@@ -345,6 +355,7 @@ def county_risk_daily(features: DataFrame, areas: DataFrame, warnings: DataFrame
     high = (
         features.where(F.col("risk_level") == "HIGH")
         .select(F.col("river_name").alias("river_or_sea"), "station_id", F.to_date("reading_datetime").alias("day"))
+        .distinct()
         .join(counties.select("county", "river_or_sea").distinct(), "river_or_sea")
         .groupBy("county", "day").agg(F.countDistinct("station_id").alias("high_risk_stations"))
     )

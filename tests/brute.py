@@ -109,12 +109,14 @@ def river_levels_from_feed(root: str, k: int = 20) -> list[tuple]:
     return rows[:k]
 
 
-def current_snapshot_ids(root: str, topic: str) -> list:
-    """@id of each item of the newest usable response of ``topic``, in item order."""
-    usable = [r for r in records(root) if r[0] == topic and reason(r[4]) is None]
+def current_warning_ids(root: str) -> list:
+    """@id of each warning in force in the newest usable flood-warnings response, in item order."""
+    usable = [r for r in records(root) if r[0] == "flood-warnings" and reason(r[4]) is None]
     if not usable:
         return []
     t, p, o, ts, pl = max(usable, key=lambda r: (r[3], r[1], r[2]))
     obj, _ = first_object(pl.decode("utf-8", "replace"))
     items = obj.get("items")
-    return [it.get("@id") for it in items if isinstance(it, dict)] if isinstance(items, list) else []
+    live = lambda it: it["severityLevel"] in (1, 2, 3) if isinstance(it.get("severityLevel"), int) else (
+        str(it.get("severity")).strip().lower() != "warning no longer in force")
+    return [it.get("@id") for it in items if isinstance(it, dict) and live(it)] if isinstance(items, list) else []

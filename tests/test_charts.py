@@ -78,11 +78,15 @@ def test_station_alerts_on_hand_made_rows(spark):
         [("S1", "One", "Avon"), ("S2", "Two", "Avon"), ("S3", "Three", "Dee"), ("S4", "Four", None)],
         "station_id string, station_name string, river_name string")
     history = spark.createDataFrame(
-        [(s, float(v)) for s in ("S1", "S2", "S3", "S4") for v in range(1, 11)], "station_id string, water_level double")
+        [(s, float(v)) for s in ("S1", "S2", "S3", "S4") for v in range(1, 11)], "station_id string, water_level double").withColumn(
+        "measure", F.concat("station_id", F.lit("-level-stage")))
     levels = spark.createDataFrame(
         [("r1", "S1", t0, 9.5), ("r0", "S1", t0 - timedelta(hours=1), 1.0), ("r2", "S2", t0, 5.0),
          ("r3", "S3", t0, 10.0), ("r4", "S4", t0, 10.0)],
-        "reading_id string, station_id string, reading_datetime timestamp, water_level double")
+        "reading_id string, station_id string, reading_datetime timestamp, water_level double").withColumn(
+        "measure", F.concat("station_id", F.lit("-level-stage")))
+    flow = levels.select("reading_id", "station_id", "reading_datetime", F.lit(99.0).alias("water_level"),
+                         F.concat("station_id", F.lit("-flow-mean")).alias("measure"))
     areas = spark.createDataFrame([("A1", "Avon"), ("A2", "Dee")], "area_id string, river_or_sea string")
     warn = [("https://h/id/floods/A1", "A1", 2, "2024-01-02"), ("https://h/id/floods/A2", "A2", 4, "2024-01-02"),
             ("https://h/id/floods/A2", "A2", 1, "2024-01-01")]
@@ -90,8 +94,8 @@ def test_station_alerts_on_hand_made_rows(spark):
     for f in WARNING_ITEMS:
         if f.name not in warnings.columns:
             warnings = warnings.withColumn(f.name, F.lit(None).cast(f.dataType))
-    out = station_alerts(stations, levels, history, warnings, areas).collect()
-    assert [(r["station_id"], r["reading_id"], r["station_q90"], r["warnings_in_force"]) for r in out] == [
+    out = station_alerts(stations, levels.unionByName(flow), history, warnings, areas).collect()
+    assert [(r["station_id"], r["reading_id"], r["measure_q90"], r["warnings_in_force"]) for r in out] == [
         ("S1", "r1", 9.0, 1)]
 
 

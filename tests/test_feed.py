@@ -95,7 +95,7 @@ def test_river_levels_from_feed_matches_plain_python(spark, feed_dir):
 
 def test_current_warnings_come_from_the_newest_response(spark, feed_dir):
     got = [r["id"] for r in feed_jobs.run_current_warnings(spark, feed_dir).collect()]
-    assert sorted(got, key=str) == sorted(brute.current_snapshot_ids(feed_dir, "flood-warnings"), key=str)
+    assert sorted(got, key=str) == sorted(brute.current_warning_ids(feed_dir), key=str)
 
 
 def test_empty_newest_snapshot_clears_the_set(spark):
@@ -123,3 +123,22 @@ def test_silver_rewrite_replaces_only_its_date(spark):
     write_silver(spark.createDataFrame([("d", "2024-01-02")], "id string, date string"), path)
     assert sorted(r["id"] for r in read_silver(spark, path, "2024-01-01").collect()) == ["a", "b"]
     assert [r["id"] for r in read_silver(spark, path, "2024-01-02").collect()] == ["d"]
+
+
+def test_items_are_parsed_one_by_one(spark):
+    from riverlake.sources.feed import explode_items, payload_reason
+
+    # made-up envelopes: an element that is no object, a quoted number, an array for a number; then single quotes
+    rows = [('{"items": ["text", {"@id": "a", "value": "1.5"}, {"@id": "b", "value": 2}, {"@id": "c", "value": [1]}]}',),
+            ("{'items': []}",)]
+    df = spark.createDataFrame(rows, "data string")
+    got = [(r["id"], r["value"]) for r in explode_items(df, "water-levels").collect()]
+    assert got == [("a", None), ("b", 2.0), ("c", None)]
+    assert [r[0] for r in df.select(payload_reason(F.encode("data", "UTF-8"), F.col("data"))).collect()] == [None, "malformed"]
+
+
+def test_a_time_without_a_date_is_no_time(spark):
+    from riverlake.functions.times import parse_iso_time
+
+    df = spark.createDataFrame([("10:30",), ("2024-01-02T10:30:00Z",), ("2024",)], "t string")
+    assert [r[0] is None for r in df.select(parse_iso_time("t")).collect()] == [True, False, True]
