@@ -80,7 +80,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held[0].append(one)
             held[1].append(two)
             waiting += len(after)
-            if waiting > 3_000_000:
+            if waiting > 2_000_000:
                 yield from out()
                 waiting = 0
     yield from out()
