@@ -1,12 +1,12 @@
-"""Flood-risk model: predict whether a reading is HIGH risk from its station's recent behaviour.
+"""Flood-risk model: predict whether a reading will be HIGH risk from what was known before it.
 
-Features per historical reading: the three-hour rolling mean and deviation,
-the change from the previous reading, position, calendar fields, and the
-number of warnings raised on areas of the station's river.  The label is the
-reading's HIGH risk flag.  Training uses readings before the 80th percentile of
-time and the held-out later readings measure accuracy and area under ROC, so
-the evaluation is on the future of the training data.  Spark ML fits the
-logistic regression with distributed gradient aggregation.
+Features per historical reading of a level measure: mean, deviation and number of the
+measure's levels in the three hours before it, position, calendar fields, and the
+warnings raised on the station's river in the seven days before its day.  The label is
+whether the level reaches the HIGH threshold, which is learned from the training period
+alone.  Training uses readings before the 80th percentile of time; the later readings
+measure accuracy and area under ROC, so the evaluation is a forecast.  Spark ML fits
+the logistic regression with distributed gradient aggregation.
 """
 
 from __future__ import annotations
@@ -18,34 +18,41 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverlake.operators.quantiles import approx_quantiles
+from riverlake.operators.quantiles import approx_quantiles, exact_quantiles
+from riverlake.operators.series import station_series
 from riverlake.operators.serving import calendar_fields
-from riverlake.plans.context import FeedTables
+from riverlake.plans.context import HIGH_QUANTILE, FeedTables
+from riverlake.plans.reports import level_readings
 from riverlake.session import shared_dir
 
-FEATURES = ["rolling_avg_3h", "rolling_std_3h", "level_change", "latitude", "longitude",
+FEATURES = ["earlier_avg", "earlier_std", "earlier_count", "latitude", "longitude",
             "hour", "dayofweek", "month", "river_warnings"]
 
 
-def training_rows(features_typed: DataFrame, warnings: DataFrame, areas: DataFrame) -> DataFrame:
-    """Feature rows with a 0/1 ``label`` (HIGH risk); readings without a level are left out."""
-    river_warnings = (
-        warnings.join(areas.select(F.col("area_id").alias("flood_area_id"), "river_or_sea"), "flood_area_id")
-        .groupBy(F.col("river_or_sea").alias("river_name")).agg(F.count(F.lit(1)).alias("river_warnings"))
+def recent_river_warnings(warnings: DataFrame, areas: DataFrame, days: int = 7) -> DataFrame:
+    """Per river and day, the warnings raised in the ``days`` days before that day."""
+    raised = F.to_date("time_raised")
+    return (
+        warnings.where(F.col("time_raised").isNotNull())
+        .join(areas.select(F.col("area_id").alias("flood_area_id"), F.col("river_or_sea").alias("river_name")), "flood_area_id")
+        .select("river_name", "warning_id", "time_raised").distinct()
+        .select("river_name", F.explode(F.sequence(F.date_add(raised, 1), F.date_add(raised, days))).alias("reading_day"))
+        .groupBy("river_name", "reading_day").agg(F.count(F.lit(1)).alias("river_warnings"))
     )
-    rows = calendar_fields(features_typed.where(F.col("water_level").isNotNull())).join(
-        river_warnings, "river_name", "left")
-    return rows.select(
-        "reading_datetime",
-        F.coalesce("rolling_avg_3h", "water_level").alias("rolling_avg_3h"),
-        F.coalesce("rolling_std_3h", F.lit(0.0)).alias("rolling_std_3h"),
-        F.coalesce("level_change", F.lit(0.0)).alias("level_change"),
-        F.coalesce("latitude", F.lit(0.0)).alias("latitude"), F.coalesce("longitude", F.lit(0.0)).alias("longitude"),
-        F.col("hour").cast("double").alias("hour"), F.col("dayofweek").cast("double").alias("dayofweek"),
-        F.col("month").cast("double").alias("month"),
-        F.coalesce("river_warnings", F.lit(0)).cast("double").alias("river_warnings"),
-        (F.col("risk_level") == "HIGH").cast("double").alias("label"),
+
+
+def reading_features(historical: DataFrame, stations: DataFrame, warnings: DataFrame, areas: DataFrame) -> DataFrame:
+    """Level readings with features that hold nothing of the reading itself or of anything later but its time and place."""
+    levels = level_readings(historical).where(F.col("water_level").isNotNull() & ~F.isnan("water_level"))
+    series = station_series(levels, key="measure", with_std=True, with_count=True, include_current=False)
+    rows = (
+        calendar_fields(series).withColumn("reading_day", F.to_date("reading_datetime"))
+        .join(stations.select("station_id", "latitude", "longitude", "river_name"), "station_id")
+        .join(recent_river_warnings(warnings, areas), ["river_name", "reading_day"], "left")
+        .withColumnsRenamed({"rolling_avg": "earlier_avg", "rolling_std": "earlier_std", "rolling_count": "earlier_count"})
     )
+    return rows.select("reading_id", "reading_datetime", "water_level",
+                       *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES])
 
 
 def flood_risk_model(rows: DataFrame, train_fraction: float = 0.8) -> DataFrame:
@@ -57,8 +64,10 @@ def flood_risk_model(rows: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     (cut,), n = approx_quantiles(timed, "_t", [train_fraction], 0.001)
     if n == 0:
         return spark.createDataFrame([], "metric string, value double")
-    train = timed.where(F.col("_t") <= F.lit(cut))
-    test = timed.where(F.col("_t") > F.lit(cut))
+    (high,), _ = exact_quantiles(timed.where(F.col("_t") <= F.lit(cut)), "water_level", [HIGH_QUANTILE])
+    labelled = timed.withColumn("label", (F.col("water_level") >= F.lit(high)).cast("double"))
+    train = labelled.where(F.col("_t") <= F.lit(cut))
+    test = labelled.where(F.col("_t") > F.lit(cut))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -80,4 +89,4 @@ def flood_risk_model(rows: DataFrame, train_fraction: float = 0.8) -> DataFrame:
 
 def run_flood_risk_model(spark: SparkSession, root: str) -> DataFrame:
     t = FeedTables(spark, root)
-    return flood_risk_model(training_rows(t.features_typed, t.warnings, t.areas))
+    return flood_risk_model(reading_features(t.historical_base, t.stations, t.warnings, t.areas))

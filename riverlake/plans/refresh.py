@@ -17,21 +17,11 @@ from pyspark.sql import functions as F
 
 from riverlake.plans.context import FeedTables
 from riverlake.plans.medallion import GOLD_JOBS, refresh_gold
+from riverlake.plans.silver import SILVER_OF_TOPIC, silver_from_bronze
 from riverlake.session import REPLAY_TIME, configure, run_folder
-from riverlake.sources.feed import explode_items
 from riverlake.sources.lake import write_silver
-from riverlake.sources.tables import SCHEMAS
 from riverlake.streaming.ingest import file_records, ingest_topics, read_bronze
 
-# topic -> (silver table, feed value for reading tables)
-SILVER_OF_TOPIC = {
-    "stations": ("station_items", None),
-    "flood-areas": ("area_items", None),
-    "flood-warnings": ("warning_items", None),
-    "water-levels": ("reading_items", "water-levels"),
-    "historical-readings": ("reading_items", "historical-readings"),
-}
-
 SERVING_VIEWS = {
     "serving_stations": "stations", "serving_water_levels": "water_levels",
     "serving_historical_readings": "historical", "serving_warnings": "warnings", "serving_areas": "areas",
@@ -39,16 +29,6 @@ SERVING_VIEWS = {
 }
 
 
-def silver_from_bronze(bronze: DataFrame, topic: str, date: str) -> DataFrame:
-    """Silver rows of one topic and processing date, in the silver table's columns."""
-    table, feed = SILVER_OF_TOPIC[topic]
-    items = explode_items(bronze.where(F.col("topic") == topic), topic)
-    extra = {"date": F.lit(date)}
-    if feed is not None:
-        extra["feed"] = F.lit(feed)
-    return items.select(*[extra.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]])
-
-
 def refresh_date(spark: SparkSession, records_for: Callable[[str], DataFrame], lake: str,
                  now: datetime = REPLAY_TIME) -> DataFrame:
     """Run the whole refresh for the processing date of ``now``; returns rows per stage and table."""
@@ -61,8 +41,7 @@ def refresh_date(spark: SparkSession, records_for: Callable[[str], DataFrame], l
     for topic in topics:
         table, feed = SILVER_OF_TOPIC[topic]
         silver = silver_from_bronze(bronze, topic, date)
-        parts = ("feed", "date") if feed is not None else ("date",)
-        write_silver(silver, f"{lake}/silver/{table}.parquet", parts)
+        write_silver(silver, f"{lake}/silver/{table}.parquet", date, feed)
     for table in sorted({t for t, _ in SILVER_OF_TOPIC.values()}):
         counts.append(("silver", table, spark.read.parquet(f"{lake}/silver/{table}.parquet").where(
             F.col("date") == date).count()))

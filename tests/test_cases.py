@@ -30,8 +30,10 @@ def test_part_files_with_binary_prefixes_and_two_records(spark):
     second = b'{"data":"x","kafka_timestamp":"2024-01-02T00:00:00.000Z","ingest_timestamp":"2024-05-01T00:00:00.000Z"}'
     with open(os.path.join(folder, "part-00000"), "wb") as out:
         out.write(b"\x00\xff\xfe\x81junk" + first + b"\n\xc3" + second)
+        # a record without payload, one cut short, and a whole one right after it
+        out.write(b"\xff" + second.replace(b'"data":"x",', b"").replace(b"01-02", b"01-03") + second[:30] + second.replace(b"01-02", b"01-04"))
     rows = sorted(recover_part_files(spark, folder).collect(), key=lambda r: r["kafka_timestamp"])
-    assert [r["data"] for r in rows] == ['{"items": []}', "x"]
+    assert [r["data"] for r in rows] == ['{"items": []}', "x", None, "x"]
     assert rows[1]["kafka_timestamp"] == datetime(2024, 1, 2)
 
 

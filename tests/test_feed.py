@@ -118,11 +118,13 @@ def test_silver_rewrite_replaces_only_its_date(spark):
     path = f"{tempfile.mkdtemp(prefix='riverlake-test-')}/silver"
     day1 = spark.createDataFrame([("a", "2024-01-01"), ("b", "2024-01-01")], "id string, date string")
     day2 = spark.createDataFrame([("c", "2024-01-02")], "id string, date string")
-    write_silver(day1, path)
-    write_silver(day2, path)
-    write_silver(spark.createDataFrame([("d", "2024-01-02")], "id string, date string"), path)
+    write_silver(day1, path, "2024-01-01")
+    write_silver(day2, path, "2024-01-02")
+    write_silver(spark.createDataFrame([("d", "2024-01-02")], "id string, date string"), path, "2024-01-02")
     assert sorted(r["id"] for r in read_silver(spark, path, "2024-01-01").collect()) == ["a", "b"]
     assert [r["id"] for r in read_silver(spark, path, "2024-01-02").collect()] == ["d"]
+    write_silver(day2.where("false"), path, "2024-01-02")
+    assert read_silver(spark, path, "2024-01-02").count() == 0 and read_silver(spark, path, "2024-01-01").count() == 2
 
 
 def test_items_are_parsed_one_by_one(spark):

@@ -102,7 +102,8 @@ def test_silver_date_reads_prune_partitions(spark):
     from riverlake.sources.lake import write_silver
 
     path = f"{tempfile.mkdtemp(prefix='riverlake-test-')}/silver"
-    write_silver(spark.createDataFrame([("a", "2024-01-01"), ("b", "2024-01-02")], "id string, date string"), path)
+    for name, date in (("a", "2024-01-01"), ("b", "2024-01-02")):
+        write_silver(spark.createDataFrame([(name, date)], "id string, date string"), path, date)
     plan = _plan(read_silver(spark, path, "2024-01-02"))
     assert "PartitionFilters: [isnotnull(date" in plan and "(date" in plan
     assert [r["id"] for r in read_silver(spark, path, "2024-01-02").collect()] == ["b"]
