@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverlake.llm import linear, texts
+from riverlake.llm.samples import first_keys
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -187,11 +188,10 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, *, key: str = "
     spark = documents.sparkSession
     marks = labels.select(F.col(key).alias("key"), F.col("quality").alias("label")).where(F.col("label").isin(0, 1))
     totals = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = marks.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).drop("rank")
     sample = (
-        documents.select(F.col(key).alias("key"), "text").join(F.broadcast(chosen), "key")
-        .select("key", "label", text_statistics("text")["features"].alias("features")).orderBy("key", "label").collect()
+        documents.select(F.col(key).alias("key"), "text").join(F.broadcast(first_keys(marks, per_label)), "key")
+        .select("key", "label", text_statistics("text")["features"].alias("features"))
+        .groupBy("key", "label").agg(F.min("features").alias("features")).orderBy("key", "label").collect()
     )
     out = documents.select(key, text_statistics("text").alias("s"))
     if sample:
