@@ -248,7 +248,7 @@ def partition_profile(historical: DataFrame, k: int = 50, table_name: str = "his
 
 def level_readings(readings: DataFrame) -> DataFrame:
     """Readings of level measures (the word after the station in the measure's name), without the -999 marker."""
-    parameter = F.split(last_segment("measure"), "-")[1]
+    parameter = F.get(F.split(last_segment("measure"), "-"), 1)
     return readings.where((parameter == "level") & (F.col("water_level").isNull() | (F.col("water_level") != -999)))
 
 
