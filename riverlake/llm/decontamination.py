@@ -21,6 +21,7 @@ from riverlake.llm import texts
 #: 1: the word counts, 0: any word.  Together they meet any stretch of 12 words with up to two changed ones, mostly.
 MASKS = ("111111", "110110011", "1010011011", "11100000111")
 BLOCK_BYTES = 8 << 20
+SHORT_ITEM = 8  # items with fewer words are common phrases, not passages
 
 
 @dataclass
@@ -86,7 +87,9 @@ def overlaps(block: BenchmarkBlock, chunk: texts.Chunk, min_words: int, share: f
         high = min(block.offsets[item + 1], first[doc + 1] - shift)
         same = block.words[low:high] == w.hash[low + shift : high + shift]
         start, end = longest_agreement(same, share)
-        if end - start >= min_words and end - start > best.get((doc, item), (0, 0))[1]:
+        item_words = int(block.offsets[item + 1] - block.offsets[item])
+        whole = SHORT_ITEM <= item_words < min_words and same[start:end].sum() >= share * item_words
+        if (end - start >= min_words or whole) and end - start > best.get((doc, item), (0, 0))[1]:
             best[doc, item] = (int(low + start + shift - first[doc]), end - start, int(same[start:end].sum()))
     return [(chunk.first + int(doc), int(item), *found, int(block.offsets[item + 1] - block.offsets[item]))
             for (doc, item), found in best.items()]

@@ -29,8 +29,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _PAIR = re.compile(
-    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,79})["']?[ \t]{0,8}(?::=|=>|[:=])(?!=)[ \t]{0,8}"""
-    r"""(?:"([^"\\\n]{1,4096})"|'([^'\\\n]{1,4096})'|([^\s"',;(){}\[\]<>]{1,4096}))""", re.ASCII)
+    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]{0,8}(?::=|=>|[:=])(?!=)[ \t]{0,8}"""
+    r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|([^\s"',;(){}\[\]<>]++))""", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+", re.ASCII)
 _PLAIN_NAME = re.compile(r"[A-Za-z_][\w.]*\Z", re.ASCII)
 
@@ -96,9 +96,12 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
 
 def mask(text: str) -> str:
     """The text with every character of a secret replaced by ``*``; its length stays."""
+    parts, done = [], 0
     for start, end, _ in find_secrets(text):
-        text = text[:start] + "*" * (end - start) + text[end:]
-    return text
+        if end > done:
+            parts += [text[done:start], "*" * (end - max(start, done))]
+            done = end
+    return "".join(parts) + text[done:]
 
 
 SPANS_TYPE = T.ArrayType(T.StructType([
