@@ -94,33 +94,32 @@ def find_boundaries(rows: DataFrame, shards: int, tolerance: float) -> list[tupl
 
 
 def shard_documents(documents: DataFrame, *, key: str = "doc_id", shards: int = 8, tolerance: float = 0.005) -> DataFrame:
-    """Shard and slot of every row, shards being near equal in bytes.
+    """The documents with all their columns, in shards near equal in bytes.
 
-    A row's ``size`` is the UTF-8 length of its text plus one (a null text has none).
-    Slots number a shard's rows from 0 without gaps, in the global order.  Equal texts
+    A row counts as the UTF-8 length of its text plus one (a null text has none).
+    ``slot`` numbers a shard's rows from 0 without gaps, in the global order.  Equal texts
     share a shard, but for groups that a boundary has to cut to keep the shards even.
-    Returns the key, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+    ``shard`` and ``slot`` follow the documents' columns and replace any of these names.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
     folder = run_folder(spark, "sharding")
-    documents.select(
-        F.col(key).alias("key"), (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("hash"), F.coalesce(F.col(key).cast("long"), F.lit(LOWEST)).alias("place"),
-    ).write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
+    rows = documents.drop("shard", "slot").select(
+        F.struct("*").alias("document"), F.xxhash64(text).alias("hash"), F.coalesce(F.col(key).cast("long"), F.lit(LOWEST)).alias("place"))
+    rows.select("hash", "place", text_size(F.col("document.text")).alias("size")).write.parquet(f"{folder}/sizes")
+    sizes = spark.read.parquet(f"{folder}/sizes")
 
     reached = [
         (F.col("hash") > h) | ((F.col("hash") == h) & (F.col("place") >= p)) if h < HIGHEST else F.lit(False)
-        for h, p in ((h, min(p, HIGHEST - 1)) for h, p in find_boundaries(rows, shards, tolerance))
+        for h, p in ((h, min(p, HIGHEST - 1)) for h, p in find_boundaries(sizes, shards, tolerance))
     ]
     shard = sum((r.cast("int") for r in reached), F.lit(0))
     # The one exchange; partitions follow the global order, so a row's place within its
     # partition and shard, plus the rows of the partitions before, is its slot.
-    parts = max(rows.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(sizes.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
-        rows.withColumn("shard", shard).repartitionByRange(parts, "hash", "place").sortWithinPartitions("hash", "place")
-        .withColumn("at", F.monotonically_increasing_id()).write.parquet(f"{folder}/sorted")
+        rows.repartitionByRange(parts, "hash", "place").sortWithinPartitions("hash", "place")
+        .select("document", shard.alias("shard"), F.monotonically_increasing_id().alias("at")).write.parquet(f"{folder}/sorted")
     )
     ordered = spark.read.parquet(f"{folder}/sorted").withColumn("part", F.shiftright("at", 33))
     runs = ordered.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("rows"), F.min("at").alias("first"))
@@ -128,10 +127,19 @@ def shard_documents(documents: DataFrame, *, key: str = "doc_id", shards: int =
     runs = runs.select("shard", "part", "first", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
     # One row per partition and shard boundary: at most parts + shards rows.
     return ordered.join(F.broadcast(runs), ["shard", "part"]).select(
-        F.col("key").alias(key), "size", "text_crc32", "shard", (F.col("at") - F.col("first") + F.col("before")).alias("slot"))
+        "document.*", "shard", (F.col("at") - F.col("first") + F.col("before")).alias("slot"))
+
+
+def text_size(text: Column) -> Column:
+    """Bytes that a text takes in a shard: its UTF-8 length and one for its end."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
 def byte_shards(documents: DataFrame, *, key: str = "doc_id", shards: int = 8) -> DataFrame:
-    """``shard_documents`` with the law its shards keep; such shards don't grow by one, so ``grown_shard`` is null."""
+    """Size and CRC-32 of every text in the shards of ``shard_documents``, with the law they keep.
+
+    Such shards don't grow by one, so ``grown_shard`` is null.
+    """
     return shard_documents(documents, key=key, shards=shards).select(
-        key, "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        key, text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
