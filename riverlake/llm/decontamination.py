@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from riverlake.llm import texts
 
-#: 1: the word counts, 0: any word.  Together they meet any stretch of 12 words with up to two changed ones, mostly.
-MASKS = ("111111", "110110011", "1010011011", "11100000111")
+#: 1: the word counts, 0: any word.  Together they meet every stretch of 8 words or more of which 80 % agree: with one
+#: word in five changed, either four unchanged words stand together, or three do and two more follow the next change.
+MASKS = ("1111", "111011")
 BLOCK_BYTES = 8 << 20
 SHORT_ITEM = 8  # items with fewer words are common phrases, not passages
 
