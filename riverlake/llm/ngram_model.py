@@ -1,10 +1,10 @@
 """Language-model scores from n-gram counts held in a log-frequency Bloom filter.
 
-Counts of all words and word pairs are gathered by a shuffle.  A filter of fixed size
-then stores each n-gram once for every level its count reaches (levels are powers
-of two), most frequent n-grams first, as many as the filter has room for.  A
-reader learns an n-gram's rough count by probing level after level until one is missing.
-Every task gets the filter; the exact counts stay distributed.
+Counts of all words and word pairs are gathered by a shuffle.  A filter then stores each
+n-gram once for every level its count reaches (levels are powers of two).  A reader
+learns an n-gram's rough count by probing level after level until one is missing.
+The filter grows with the n-grams and goes to every task.  Where the pairs would make it
+too large, it takes the frequent ones, and the levels of the others are joined in.
 """
 
 from __future__ import annotations
@@ -14,16 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverlake.llm import texts
 from riverlake.session import run_folder
 
-SEGMENTS, SEGMENT_BITS = 64, 1 << 21  # 16 MB in all
+SEGMENT_BITS = 1 << 21
 PROBES = 3
 BITS_PER_ENTRY = 6  # about one probe in fifteen of an absent entry then succeeds
+PAIR_ENTRIES = 170_000_000  # so many entries of pairs travel with the tasks, in 128 MB
+SURE_LEVELS = 3  # where pairs are left out, one found at fewer levels may be absent, and is joined too
 COMMON_WORDS = 1 << 18  # so many of the most frequent words travel with the tasks
 PAIR_WEIGHT = 0.6
 END = np.uint64(0x2545F4914F6CDD1D)
@@ -88,65 +90,83 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class CountFilter:
-    """Levels of n-gram counts, readable by probing; ``floor`` is the lowest level stored."""
+    """Levels of n-gram counts, readable by probing; pairs are stored from the level ``floor`` on."""
 
     bits: np.ndarray
     floor: int
     top: int
 
+    @property
+    def settled(self) -> int:
+        """The lowest level at which a pair's count is taken from the filter; 1 if it holds all pairs."""
+        return 1 if self.floor == 1 else self.floor + SURE_LEVELS - 1
+
     @staticmethod
-    def places(grams: np.ndarray, at_level: np.ndarray | int) -> list[np.ndarray]:
+    def places(grams: np.ndarray, at_level: np.ndarray | int, segments: int) -> list[np.ndarray]:
         """Bit positions of an n-gram at a level; all lie in the segment its hash names."""
-        base = (grams >> np.uint64(58)) * np.uint64(SEGMENT_BITS)
+        base = ((grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)) * np.uint64(SEGMENT_BITS)
         h = texts.mix(grams + np.asarray(at_level).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
         return [base + ((h >> np.uint64(21 * k)) & np.uint64(SEGMENT_BITS - 1)) for k in range(PROBES)]
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Rough count of every n-gram: the middle of its level, 0 if it isn't stored."""
-        found = np.zeros(len(grams))
+    def levels(self, grams: np.ndarray, floor: int = 1) -> np.ndarray:
+        """The level of every n-gram's count, 0 if it isn't stored."""
+        found = np.zeros(len(grams), np.int64)
         at = np.arange(len(grams))
-        for q in range(self.floor, self.top + 1):
-            places = self.places(grams[at], q)
+        for q in range(floor, self.top + 1):
             hit = np.ones(len(at), bool)
-            for p in places:
+            for p in self.places(grams[at], q, len(self.bits) * 8 // SEGMENT_BITS):
                 hit &= (self.bits[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8)) & 1 == 1
             at = at[hit]
-            found[at] = 2.0 ** (q - 0.5)
+            found[at] = q
             if not len(at):
                 break
         return found
 
 
+def rough_count(level: np.ndarray) -> np.ndarray:
+    """The middle of a level of counts."""
+    return np.where(level > 0, 2.0 ** (level - 0.5), 0.0)
+
+
+def level() -> Column:
+    """The level of the count in ``learned``."""
+    return F.floor(F.log2("learned") + 1e-9).cast("int") + 1
+
+
 def build_filter(grams: DataFrame) -> CountFilter:
-    """A filter over ``gram`` and ``learned`` counts, filled from the most frequent n-grams down."""
-    levels = F.floor(F.log2("learned") + 1e-9).cast("int") + 1
-    leveled = grams.where("learned > 0").select("gram", levels.alias("level"))
-    many = {r["level"]: r["count"] for r in leveled.groupBy("level").count().collect()}
-    top = max(many, default=0)
-    room, floor = SEGMENTS * SEGMENT_BITS // BITS_PER_ENTRY, top + 1
-    # An n-gram is stored at every level from the floor to its own.
-    while floor > 1 and sum(n * (q - floor + 2) for q, n in many.items() if q >= floor - 1) <= room:
+    """A filter over ``gram``, ``pair`` and ``learned`` counts: all words, and pairs from the most frequent down."""
+    leveled = grams.where("learned > 0").select("gram", "pair", level().alias("level"))
+    many = [(r["pair"], r["level"], r["count"]) for r in leveled.groupBy("pair", "level").count().collect()]
+    top = max((q for _, q, _ in many), default=0)
+
+    def entries(of_pairs: bool, floor: int) -> int:  # an n-gram is stored at every level from the floor to its own
+        return sum(n * (q - floor + 1) for pair, q, n in many if pair == of_pairs and q >= floor)
+
+    floor = top + 1
+    while floor > 1 and entries(True, floor - 1) <= PAIR_ENTRIES:
         floor -= 1
+    segments = max(1, -(-(entries(False, 1) + entries(True, floor)) * BITS_PER_ENTRY // SEGMENT_BITS))
 
     def fill(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: dict[int, np.ndarray] = {}
+        held: dict[int, np.ndarray] = {}
         for batch in rows:
             gram = np.asarray(batch.column(0)).view(np.uint64)
-            own = np.asarray(batch.column(1))
-            for q in range(floor, int(own.max(initial=0)) + 1):
-                for p in CountFilter.places(gram[own >= q], q):
+            least = np.where(batch.column(1).to_numpy(zero_copy_only=False), floor, 1)
+            own = np.asarray(batch.column(2))
+            for q in range(1, int(own.max(initial=0)) + 1):
+                for p in CountFilter.places(gram[(own >= q) & (least <= q)], q, segments):
                     part = (p // np.uint64(SEGMENT_BITS)).astype(np.int64)
                     for k in np.unique(part):
-                        flags = segments.setdefault(int(k), np.zeros(SEGMENT_BITS, bool))
+                        flags = held.setdefault(int(k), np.zeros(SEGMENT_BITS, bool))
                         flags[(p[part == k] % np.uint64(SEGMENT_BITS)).astype(np.int64)] = True
-        for k, flags in segments.items():
+        for k, flags in held.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k], pa.int32()), pa.array([np.packbits(flags, bitorder="little").tobytes()])], ["segment", "bits"])
 
-    bits = np.zeros(SEGMENTS * SEGMENT_BITS // 8, np.uint8)
-    segment = F.shiftrightunsigned("gram", 58).cast("int")
-    stored = leveled.where(F.col("level") >= floor)
-    for r in stored.repartition(SEGMENTS, segment).mapInArrow(fill, "segment int, bits binary").collect():
+    bits = np.zeros(segments * SEGMENT_BITS // 8, np.uint8)
+    segment = F.shiftright(F.shiftrightunsigned("gram", 32) * segments, 32)
+    stored = leveled.where(~F.col("pair") | (F.col("level") >= floor))
+    for r in stored.repartition(segments, segment).mapInArrow(fill, "segment int, bits binary").collect():
         start = r["segment"] * SEGMENT_BITS // 8
         bits[start : start + SEGMENT_BITS // 8] |= np.frombuffer(r["bits"], np.uint8)
     return CountFilter(bits, floor, top)
@@ -169,6 +189,23 @@ def common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return gram[order], found["learned"].to_numpy(np.int64)[order]
 
 
+def per_text(grams: np.ndarray, doc: np.ndarray, many: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams of each of ``many`` texts: where one stands, how often it occurs, and where each text's end."""
+    order = np.lexsort((grams, doc))
+    doc, grams = doc[order], grams[order]
+    first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (grams[1:] != grams[:-1])])[: len(doc)])
+    return order[first], np.diff(np.append(first, len(doc))), np.searchsorted(doc[first], np.arange(1, many + 1))
+
+
+def lists(parts: list[tuple], ends: list[np.ndarray], kind: pa.StructType) -> pa.ListArray:
+    """Lists of structs, one for each text, from the fields of every chunk and where its texts' lists end."""
+    fields = [pa.array(np.concatenate(x)).cast(f.type, safe=False) for x, f in zip(zip(*parts), kind)] if parts else [
+        pa.array([], f.type) for f in kind]
+    start = np.cumsum([0] + [len(p[0]) for p in parts])
+    offsets = np.concatenate([[0], *[e + at for e, at in zip(ends, start)]])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, fields=list(kind)))
+
+
 @dataclass
 class Scorer:
     """What every task needs: the filter, exact counts of common words, and the totals behind the smoothing."""
@@ -183,44 +220,49 @@ class Scorer:
         return np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
     def score(self, column: pa.Array) -> pa.Array:
-        """Per text: tokens, known common ones, their summed base score, the model's score, and the other words."""
+        """Per text: tokens, known common ones, their summed base score, the model's score, the other words, and the pairs to join."""
         found: list[list[np.ndarray]] = []
-        rare, rare_n, rare_at = [], [], [np.zeros(1, np.int64)]
+        rare, rare_ends, missing, missing_ends = [], [], [], []
         for chunk in texts.chunks(column):
             after, before, bounds = tokens(chunk)
             at = np.minimum(np.searchsorted(self.common, after), max(len(self.common) - 1, 0))
             common = self.common[at] == after if len(self.common) else np.zeros(len(after), bool)
             count = np.where(common, self.counts[at], 0) if len(self.common) else np.zeros(len(after))
             names, entry = np.unique(after, return_inverse=True)
-            rough = self.filter.counts(names)[entry]
+            rough = rough_count(self.filter.levels(names))[entry]
             single = (rough + 0.5) / (self.total + 0.5 * (self.distinct + 1))
             rough_before = np.concatenate([[0.0], rough[:-1]])
             rough_before[bounds[:-1]] = rough[bounds[1:] - 1]  # a text follows an end, as often as texts end
-            pairs = self.filter.counts(pair_hash(before, after))
-            follows = np.minimum(pairs / np.maximum(rough_before, 1), 1.0)
-            model = np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * np.minimum(single, 1.0))
+            pairs = pair_hash(before, after)
+            reached = self.filter.levels(pairs, self.filter.floor)
+            settled = reached >= self.filter.settled if self.filter.settled > 1 else np.ones(len(reached), bool)
+            single, rough_before = np.minimum(single, 1.0), np.maximum(rough_before, 1)
+            follows = np.where(settled, np.minimum(rough_count(reached) / rough_before, 1.0), 0.0)
+            model = np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * single)
             found.append([np.diff(bounds), texts.per_text_sum(common & (count > 0), bounds),
                           texts.per_text_sum(np.where(common, self.base(count), 0.0), bounds), texts.per_text_sum(model, bounds)])
-            doc = np.repeat(np.arange(len(chunk)), np.diff(bounds))[~common]
-            order = np.lexsort((after[~common], doc))
-            doc, other = doc[order], after[~common][order]
-            first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (other[1:] != other[:-1])])[: len(doc)])
-            rare.append(other[first])
-            rare_n.append(np.diff(np.append(first, len(doc))))
-            rare_at.append(rare_at[-1][-1] + np.searchsorted(doc[first], np.arange(1, len(chunk) + 1)))
+            doc = np.repeat(np.arange(len(chunk)), np.diff(bounds))
+            at, n, ends = per_text(after[~common], doc[~common], len(chunk))
+            rare.append((after[~common][at].view(np.int64), n))
+            rare_ends.append(ends)
+            at, n, ends = per_text(pairs[~settled], doc[~settled], len(chunk))
+            missing.append((pairs[~settled][at].view(np.int64), n, rough_before[~settled][at], single[~settled][at]))
+            missing_ends.append(ends)
         n, known, base, score = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0),) * 4
-        others = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)).cast(pa.int64(), safe=False)
-             for x in ([r.view(np.int64) for r in rare], rare_n)], ["gram", "n"])
         return pa.StructArray.from_arrays(
             [pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base, pa.float64()), pa.array(score, pa.float64()),
-             pa.ListArray.from_arrays(pa.array(np.concatenate(rare_at), pa.int32()), others)], SCORED.names)
+             lists(rare, rare_ends, OTHERS), lists(missing, missing_ends, PAIRS)], SCORED.names)
 
 
+OTHERS = pa.struct([("gram", pa.int64()), ("n", pa.int64())])
+PAIRS = pa.struct([("gram", pa.int64()), ("n", pa.int64()), ("before", pa.float32()), ("single", pa.float32())])
 SCORED = T.StructType([
     T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()), T.StructField("base", T.DoubleType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("others", T.ArrayType(T.StructType([T.StructField("gram", T.LongType()), T.StructField("n", T.LongType())]))),
+    T.StructField("pairs", T.ArrayType(T.StructType([
+        T.StructField("gram", T.LongType()), T.StructField("n", T.LongType()), T.StructField("before", T.FloatType()),
+        T.StructField("single", T.FloatType())]))),
 ])
 
 
@@ -230,7 +272,7 @@ def score_documents(documents: DataFrame, *, key: str = "doc_id", folds: int = 5
     Tokens are words (letters A to Z in lower case) and one end for each text, which a
     null text has too.  Texts whose key falls into the held-out part (CRC-32 modulo
     ``folds``) aren't learned from.  ``score`` is the model's value: word pairs and words
-    mixed at a fixed weight, from the filter's rough counts.  ``base_score`` sums smoothed
+    mixed at a fixed weight, from rough counts; every learned pair counts, in the filter or not.  ``base_score`` sums smoothed
     single-token log probabilities from exact counts; counts of words too rare to travel
     with every task are joined in.  Also returns ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in learned texts) and ``train_tokens``.
@@ -244,7 +286,8 @@ def score_documents(documents: DataFrame, *, key: str = "doc_id", folds: int = 5
     words = grams.where("not pair")
     total, distinct = words.where("learned > 0").agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count(F.lit(1))).first()
     common, counts = common_words(words)
-    shared = spark.sparkContext.broadcast(Scorer(build_filter(grams), common, counts, total, distinct))
+    levels = build_filter(grams)
+    shared = spark.sparkContext.broadcast(Scorer(levels, common, counts, total, distinct))
 
     @F.arrow_udf(SCORED)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -253,12 +296,22 @@ def score_documents(documents: DataFrame, *, key: str = "doc_id", folds: int = 5
 
     documents.select(F.col(key).alias("key"), held_out.alias("held_out"), scored("text").alias("s")).select(
         "key", "held_out", "s.*", F.monotonically_increasing_id().alias("row")).write.parquet(folder + "/scored")
-    rows = spark.read.parquet(folder + "/scored")
-    rare = rows.select("row", F.explode("others").alias("o")).select("row", "o.gram", "o.n")
+    scores = spark.read.parquet(folder + "/scored")
+    rare = scores.select("row", F.explode("others").alias("o")).select("row", "o.gram", "o.n")
     learned = F.coalesce("learned", F.lit(0))
     summed = rare.join(words.where("learned > 0").select("gram", "learned"), "gram", "left").groupBy("row").agg(
         F.sum(F.when(learned > 0, F.col("n")).otherwise(0)).alias("more_known"),
         F.sum(F.col("n") * F.log10((learned + 0.5) / F.lit(total + 0.5 * (distinct + 1)))).alias("more_base"))
-    return rows.join(summed, "row", "left").select(
+    rows = scores.join(summed, "row", "left")
+    if levels.settled > 1:
+        left_out = grams.where("pair and learned > 0").where(level() < levels.settled).select("gram", F.pow(2.0, level() - 0.5).alias("rough"))
+        # A pair that follows adds to what its second word alone has given.
+        gain = F.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * F.least(F.col("rough") / F.col("before"), F.lit(1.0)) / F.col("single"))
+        pairs = scores.select("row", F.explode("pairs").alias("p")).select("row", "p.*").join(left_out, "gram")
+        rows = rows.join(pairs.groupBy("row").agg(F.sum(F.col("n") * gain).alias("more_score")), "row", "left")
+    else:
+        rows = rows.withColumn("more_score", F.lit(0.0))
+    return rows.select(
         F.col("key").alias(key), "held_out", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
