@@ -29,7 +29,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _PAIR = re.compile(
-    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]{0,8}(?::=|=>|[:=])(?!=)[ \t]{0,8}"""
+    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+"""
     r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|([^\s"',;(){}\[\]<>]++))""", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+", re.ASCII)
 _PLAIN_NAME = re.compile(r"[A-Za-z_][\w.]*\Z", re.ASCII)
