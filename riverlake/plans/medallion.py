@@ -28,11 +28,9 @@ GOLD_JOBS = {
 }
 
 
-def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, job: str, date: str,
-                 now: datetime = REPLAY_TIME) -> DataFrame:
-    """Clean silver date ``date`` into the gold table ``job`` at ``gold_path``."""
-    table, feed, clean, allow = GOLD_JOBS[job]
-    silver = read_silver(spark, silver_path, date, SCHEMAS[table])
+def refresh_gold(silver: DataFrame, gold_path: str, job: str, now: datetime = REPLAY_TIME) -> DataFrame:
+    """Clean one silver date into the gold table ``job`` at ``gold_path``."""
+    _, feed, clean, allow = GOLD_JOBS[job]
     if feed is not None:
         silver = silver.where(F.col("feed") == feed)
     return write_gold(clean(silver, now), gold_path, allow)
@@ -50,7 +48,8 @@ def _run_gold(spark: SparkSession, root: str, job: str) -> DataFrame:
     configure(spark)
     table, feed, _, _ = GOLD_JOBS[job]
     date = latest_date(spark, root, table, feed)
-    return refresh_gold(spark, table_path(root, table), f"{run_folder(spark, job)}/{job}", job, date)
+    silver = read_silver(spark, table_path(root, table), date, SCHEMAS[table])
+    return refresh_gold(silver, f"{run_folder(spark, job)}/{job}", job)
 
 
 def run_gold_stations(spark: SparkSession, root: str) -> DataFrame:

@@ -15,9 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverlake.plans.context import FeedTables
 from riverlake.plans.medallion import GOLD_JOBS, refresh_gold
-from riverlake.plans.silver import SILVER_OF_TOPIC, silver_from_bronze
+from riverlake.plans.silver import SILVER_OF_TOPIC, SilverTables, silver_from_bronze
 from riverlake.session import REPLAY_TIME, configure, run_folder
 from riverlake.sources.lake import write_silver
 from riverlake.streaming.ingest import file_records, ingest_topics, read_bronze
@@ -40,15 +39,13 @@ def refresh_date(spark: SparkSession, records_for: Callable[[str], DataFrame], l
     counts = [("bronze", "records", bronze.count())]
     for topic in topics:
         table, feed = SILVER_OF_TOPIC[topic]
-        silver = silver_from_bronze(bronze, topic, date)
-        write_silver(silver, f"{lake}/silver/{table}.parquet", date, feed)
+        write_silver(silver_from_bronze(bronze, topic), f"{lake}/silver/{table}.parquet", date, feed)
+    serving = SilverTables(spark, f"{lake}/silver", now)
     for table in sorted({t for t, _ in SILVER_OF_TOPIC.values()}):
-        counts.append(("silver", table, spark.read.parquet(f"{lake}/silver/{table}.parquet").where(
-            F.col("date") == date).count()))
+        counts.append(("silver", table, serving.raw(table).where(F.col("date") == date).count()))
     for job, (table, _, _, _) in GOLD_JOBS.items():
-        gold = refresh_gold(spark, f"{lake}/silver/{table}.parquet", f"{lake}/gold/{job}", job, date, now)
+        gold = refresh_gold(serving.raw(table).where(F.col("date") == date), f"{lake}/gold/{job}", job, now)
         counts.append(("gold", job, gold.count()))
-    serving = FeedTables(spark, f"{lake}/silver", now)
     for view, attr in SERVING_VIEWS.items():
         getattr(serving, attr).write.mode("overwrite").parquet(f"{lake}/serving/{view}")
         spark.read.parquet(f"{lake}/serving/{view}").createOrReplaceTempView(view)

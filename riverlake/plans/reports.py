@@ -246,10 +246,14 @@ def partition_profile(historical: DataFrame, k: int = 50, table_name: str = "his
     )
 
 
+def measures_level() -> Column:
+    """Whether a measure is one of levels: the word after the station in its name."""
+    return F.get(F.split(last_segment("measure"), "-"), 1) == "level"
+
+
 def level_readings(readings: DataFrame) -> DataFrame:
-    """Readings of level measures (the word after the station in the measure's name), without the -999 marker."""
-    parameter = F.get(F.split(last_segment("measure"), "-"), 1)
-    return readings.where((parameter == "level") & (F.col("water_level").isNull() | (F.col("water_level") != -999)))
+    """Readings of level measures, without the -999 marker."""
+    return readings.where(measures_level() & (F.col("water_level").isNull() | (F.col("water_level") != -999)))
 
 
 def measure_quantile(historical: DataFrame, q: float = 0.9) -> DataFrame:

@@ -80,3 +80,50 @@ def test_latest_levels_stream_equals_batch_for_any_split(spark, odd):
     assert got.count() == got.select("measure").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
+
+
+def test_replay_continues_in_the_middle_of_a_partition(spark):
+    from datetime import datetime
+
+    from riverlake.session import run_folder
+    from riverlake.streaming import replay
+
+    # made-up records: out of order, a repeat, a gap wider than a segment, null and empty payloads
+    offsets = {("a", 0): [5, 3, 4, 4, 2_500, 2_501], ("a", 1): [0], ("b", 0): list(range(20))}
+    rows = [(t, p, o, datetime(2024, 1, 1, 0, 0, 0, o), [None, b"", b"x"][o % 3]) for (t, p), many in offsets.items() for o in many]
+    messages = spark.createDataFrame(rows[::-1], replay.SCHEMA)
+    folder = run_folder(spark, "test-replay")
+    replay.write_record_log(messages, f"{folder}/log")
+    read = lambda out: sorted((r[0], r[1], r[2], r[3], r[4] and bytes(r[4])) for r in spark.read.schema(replay.SCHEMA).parquet(f"{folder}/{out}").collect())
+    ends = [{("a", 0): 4, ("b", 0): 7, ("a", 1): 0}, {("b", 0): 8}, None]
+    for end in ends:
+        replay.replay_records(spark, f"{folder}/log", f"{folder}/all", f"{folder}/checkpoint", end=end, batch_offsets=1_000)
+        if end and ("a", 0) in end:
+            assert [r[:3] for r in read("all")] == [("a", 0, 3)] + [("b", 0, o) for o in range(7)]
+    assert read("all") == sorted(set(rows))
+    start = {("a", 0): 2_501, ("a", 1): 9, ("b", 0): 18}
+    replay.replay_records(spark, f"{folder}/log", f"{folder}/some", f"{folder}/checkpoint-2", start=start, batch_offsets=1)
+    assert [r[:3] for r in read("some")] == [("a", 0, 2_501), ("b", 0, 18), ("b", 0, 19)]
+
+
+def test_live_features_equal_one_batch_for_any_split(spark):
+    from riverlake.session import run_folder
+    from riverlake.sources.tables import READING_ITEMS
+    from riverlake.streaming.features import read_live_features, start_live_features
+
+    def reading(time, value, date, measure="m/G1-level-i"):
+        return ("r", f"2024-01-{time}:00Z", measure, value, "water-levels", f"2024-01-{date}")
+
+    # made-up readings: a correction, a level withdrawn, one that comes before others, a marker, and a late one
+    rows = [reading("01T10:00", 1.0, "01"), reading("01T12:00", 3.0, "01"), reading("01T11:00", 2.0, "02"), reading("01T12:00", 5.0, "02"),
+            reading("02T00:00", 4.0, "02"), reading("02T01:00", -999.0, "02"), reading("02T00:00", None, "03"), reading("01T09:00", 9.0, "03"),
+            reading("03T23:00", 6.0, "03"), reading("05T23:00", 7.0, "06"), reading("03T23:00", 8.0, "03", "m/G1-flow-i")]
+    expected = [("01T10:00", 1.0, None, 1.0), ("01T11:00", 2.0, 1.0, 1.5), ("01T12:00", 5.0, 3.0, 8 / 3), ("03T23:00", 6.0, 1.0, 6.0), ("05T23:00", 7.0, 1.0, 7.0)]
+    for parts in ([rows], [rows[:2], rows[2:6], rows[6:8], rows[8:]]):
+        folder = run_folder(spark, "test-features")
+        for part in parts:
+            spark.createDataFrame(part, READING_ITEMS).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+            start_live_features(reading_file_stream(spark, f"{folder}/landing"), f"{folder}/out", f"{folder}/checkpoint")
+        found = read_live_features(spark, f"{folder}/out").orderBy("reading_datetime").collect()
+        assert [(r[1].strftime("%dT%H:%M"), *r[2:]) for r in found] == expected
+        assert spark.read.parquet(f"{folder}/out/late").count() == 1
