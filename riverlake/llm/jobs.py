@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from riverlake.llm import (
-    decontamination, language, near_duplicates, ngram_model, packing, quality_model, quality_rules, secret_scan, sharding, toxicity,
+    bpe, decontamination, language, near_duplicates, ngram_model, packing, quality_model, quality_rules, secret_scan, sharding, toxicity,
 )
 
 
@@ -72,3 +72,13 @@ def run_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def word_tokenizer_path() -> str:
+    """The tokenizer file with word ends in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def run_token_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they stand for, as digests."""
+    return bpe.encoding_report(table(spark, folder, "documents"), word_tokenizer_path())
