@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 REMEMBERED = 500_000  # words kept from batch to batch
-PIECE = 1 << 22  # bytes of text that are worked on at once
-STOPS = b".,;:!?"
+PIECE = 1 << 23  # bytes of text that are worked on at once
+AFTER_WORD = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n])")
 NEVER = 1 << 62
 SPACE = re.compile(rb"[ \t\n\v\f\r]")
 
@@ -144,12 +144,16 @@ class WordEncoder:
         self.words = {i: struct.pack("<i", i) for i in self.special.values()}
         self.merges.side_by_side.clear()
 
+    def _chunks(self, text: bytes) -> list[bytes]:
+        """What stands between white space (of ASCII), in lower case, without the stop after a word."""
+        if b"<|" not in text:  # special tokens have a case
+            text = text.lower()
+        return AFTER_WORD.sub(rb" \1", text).split()
+
     def _split(self, chunk: bytes) -> list[str | int]:
         """The words of a chunk without white space, and the ids of special tokens in it."""
         if chunk.isalpha():  # ASCII letters only
             return [chunk.lower().decode()]
-        if chunk[-1] in STOPS and chunk[:-1].isalpha():
-            return [chunk[:-1].lower().decode(), chr(chunk[-1])]
         out: list[str | int] = []
         for piece in self.at_special.split(chunk.decode("utf-8", "replace")):
             if piece in self.special:
@@ -172,7 +176,7 @@ class WordEncoder:
             self._forget()
         rows = [b""] * len(texts)
         for block in _blocks(texts):
-            words = [piece.split() for _, piece in block]  # of bytes: at ASCII white space only
+            words = [self._chunks(piece) for _, piece in block]
             self._learn({w for piece in words for w in piece if w not in self.known})
             for (row, _), piece in zip(block, words):
                 rows[row] += b"".join(map(self.known.__getitem__, piece))
