@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverlake.llm import linear, texts
-from riverlake.llm.samples import labelled_sample
+from riverlake.llm.samples import sample_for_labels
 
 ROWS = 1 << 17
 WIDTH = 12
@@ -118,12 +118,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id
     Returns the key, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold`` on).
     """
     held_out = texts.fold(F.col(key), 5) == 0
-    known = (
-        documents.where(~held_out).select(F.col(key).alias("key"), "text")
-        .join(labels.select(F.col(key).alias("key"), F.col("quality").alias("label")), "key")
-        .where(F.col("label").isin(0, 1))
-    )
-    sample, totals = labelled_sample(known, per_label)
+    sample, totals = sample_for_labels(documents.where(~held_out).select(F.col(key).alias("key"), "text"),
+                                       labels.select(F.col(key).alias("key"), F.col("quality").alias("label")), per_label)
     out = documents.select(key, held_out.alias("held_out"), "text")
     if sample.empty:
         score = F.lit(0.5)

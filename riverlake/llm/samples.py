@@ -38,3 +38,18 @@ def labelled_sample(rows: DataFrame, per_class: int) -> tuple[pd.DataFrame, dict
         .groupBy("key", "label").agg(F.min("text").alias("text")).select("key", "text", "label").toPandas()
     )
     return sample.sort_values(["key", "label"], kind="stable").reset_index(drop=True), totals
+
+
+def sample_for_labels(documents: DataFrame, labels: DataFrame, per_class: int) -> tuple[pd.DataFrame, dict]:
+    """As ``labelled_sample``, for labels 0 and 1 (``key``, ``label``) that lie in a table of their own.
+
+    Only keys are joined to find the sample; its texts are then fetched where they lie, so no other text moves.
+    """
+    documents = documents.where(F.col("text").isNotNull() & F.col("key").isNotNull())
+    marks = documents.select("key").join(labels.where(F.col("label").isin(0, 1)), "key")
+    totals = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
+    sample = (
+        documents.join(F.broadcast(first_keys(marks, per_class)), "key")
+        .groupBy("key", "label").agg(F.min("text").alias("text")).select("key", "text", "label").toPandas()
+    )
+    return sample.sort_values(["key", "label"], kind="stable").reset_index(drop=True), totals

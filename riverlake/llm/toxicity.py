@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverlake.llm import linear, texts
-from riverlake.llm.samples import labelled_sample
+from riverlake.llm.samples import sample_for_labels
 
 COLUMNS = 1 << 20
 STARTS = (4, 5)
@@ -149,12 +149,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id"
 
     Fitted on at most ``per_label`` labelled documents with and as many without toxicity.
     """
-    known = (
-        documents.select(F.col(key).alias("key"), "text")
-        .join(labels.select(F.col(key).alias("key"), F.col("toxic").alias("label")), "key")
-        .where(F.col("label").isin(0, 1))
-    )
-    sample, _ = labelled_sample(known, per_label)
+    sample, _ = sample_for_labels(documents.select(F.col(key).alias("key"), "text"),
+                                  labels.select(F.col(key).alias("key"), F.col("toxic").alias("label")), per_label)
     if sample.empty:
         return None
     rows, toxic = sample_features(sample.pop("text")), sample["label"].to_numpy()
