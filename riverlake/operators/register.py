@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riverlake.functions import last_segment, title_case, trim_spaces
 from riverlake.operators.dedup import first_per_key
+from riverlake.sources.tables import table_exists
 
 HISTORY_SCHEMA = "version int, committed_at timestamp, operation string, row_count bigint"
 REGISTER_COLUMNS = ["station_id", "station_name", "river_name", "town", "status", "latitude", "longitude"]
@@ -78,10 +79,7 @@ def versions(spark: SparkSession, path: str) -> list[tuple[int, datetime]]:
 
 
 def last_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        vs = versions(spark, path)
-    except Exception:
-        return None
+    vs = versions(spark, path) if table_exists(spark, _history_path(path)) else []
     return vs[-1][0] if vs else None
 
 
@@ -106,10 +104,7 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     known = [v for v, _ in versions(spark, path)]
     if version not in known:
         raise ValueError(f"version {version} does not exist; versions are {known}")
-    data = spark.read.option("mergeSchema", "true").parquet(_data_path(path))
-    rows = data.where(F.col("_version") == F.lit(version))
-    cols = [c for c in data.columns if c != "_version"]
-    return rows.select(*cols, F.col("_version").cast("int").alias("_version"))
+    return spark.read.parquet(f"{_data_path(path)}/_version={version}").withColumn("_version", F.lit(version))
 
 
 def read_as_of(spark: SparkSession, path: str, ts: datetime) -> DataFrame:

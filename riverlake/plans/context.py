@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverlake.operators import serving as sv
 from riverlake.operators.quantiles import exact_quantiles
-from riverlake.session import REPLAY_TIME, configure
+from riverlake.session import REPLAY_TIME, configure, run_folder
 from riverlake.sources.tables import read_table
 
 # Quantiles of historical levels that split readings into HIGH, MEDIUM and LOW risk.
@@ -52,16 +52,32 @@ class FeedTables:
     def historical_base(self) -> DataFrame:
         return sv.historical_base(self.raw("reading_items"), self.now)
 
+    @cached_property
+    def historical_times(self) -> DataFrame:
+        """Historical readings with calendar fields but without rolling figures, for reports that count and average."""
+        return sv.calendar_fields(self.historical_base)
+
+    @cached_property
+    def saved_history(self) -> DataFrame:
+        """The historical readings written once, for jobs that read them several times."""
+        folder = run_folder(self.spark, "history")
+        self.historical_base.write.parquet(folder)
+        return self.spark.read.schema(self.historical_base.schema).parquet(folder)
+
     @cached_property
     def thresholds(self) -> tuple[float | None, float | None, int]:
         """(high, medium, n): exact 0.9 and 0.7 quantiles of historical levels."""
-        (high, medium), n = exact_quantiles(self.historical_base, "water_level", [HIGH_QUANTILE, MEDIUM_QUANTILE])
+        return self._thresholds(self.historical_base)
+
+    @staticmethod
+    def _thresholds(history: DataFrame) -> tuple[float | None, float | None, int]:
+        (high, medium), n = exact_quantiles(history, "water_level", [HIGH_QUANTILE, MEDIUM_QUANTILE])
         return high, medium, n
 
     @cached_property
     def features_typed(self) -> DataFrame:
-        high, medium, _ = self.thresholds
-        return sv.station_features(self.historical_base, self.stations, high, medium, self.now)
+        high, medium, _ = self._thresholds(self.saved_history)
+        return sv.station_features(self.saved_history, self.stations, high, medium, self.now)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -388,7 +388,7 @@ def run_warning_episodes(spark: SparkSession, root: str) -> DataFrame:
 SERVING_TABLE_NAMES = {
     "stations_delta": "stations",
     "water_levels_delta": "water_levels",
-    "historical_readings_delta": "historical",
+    "historical_readings_delta": "historical_times",
     "flood_warnings_delta": "warnings",
     "flood_areas_delta": "areas",
 }
@@ -423,7 +423,7 @@ def run_warning_severity_delta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_levels(spark: SparkSession, root: str) -> DataFrame:
-    return daily_levels(FeedTables(spark, root).historical)
+    return daily_levels(FeedTables(spark, root).historical_times)
 
 
 def run_daily_levels_delta(spark: SparkSession, root: str) -> DataFrame:
@@ -457,7 +457,7 @@ def run_feature_summary_delta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hourly_pattern(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_pattern(FeedTables(spark, root).historical)
+    return hourly_pattern(FeedTables(spark, root).historical_times)
 
 
 def run_dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -480,4 +480,4 @@ def run_station_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_partition_profile(spark: SparkSession, root: str) -> DataFrame:
-    return partition_profile(FeedTables(spark, root).historical)
+    return partition_profile(FeedTables(spark, root).historical_times)

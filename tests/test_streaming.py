@@ -49,6 +49,17 @@ def test_bronze_ingest_restarts_without_duplicates(spark, odd):
     assert bronze.where(F.col("date_str") != "2024-05-01").count() == 0
 
 
+def test_bronze_keeps_microseconds(spark):
+    from datetime import datetime
+
+    from riverlake.sources.tables import FEED_MESSAGES
+
+    work, at = tempfile.mkdtemp(prefix="riverlake-test-"), datetime(2024, 1, 2, 3, 4, 5, 678_901)
+    spark.createDataFrame([("stations", 0, 1, at, b"{}")], FEED_MESSAGES).write.parquet(f"{work}/source")
+    ingest_topics(lambda _t: file_records(spark, f"{work}/source"), ["stations"], f"{work}/bronze", f"{work}/ckpt", REPLAY_TIME)
+    assert read_bronze(spark, f"{work}/bronze", ["stations"]).first()["kafka_timestamp"] == at
+
+
 def test_latest_levels_stream_equals_batch_for_any_split(spark, odd):
     work = tempfile.mkdtemp(prefix="riverlake-test-")
     rows = _arrow(odd, "reading_items")
