@@ -145,6 +145,13 @@ def positions(items: DataFrame, place: Column) -> DataFrame:
     return first_per_key(rows.where("lat is not null and long is not null"), ["place"], order).drop("date")
 
 
+def distance_km(lat: Column, long: Column, other_lat: Column, other_long: Column) -> Column:
+    """Great-circle distance of two positions."""
+    half = lambda a, b: F.pow(F.sin((F.radians(a) - F.radians(b)) / 2), F.lit(2.0))
+    chord = half(lat, other_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half(long, other_long)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
+
+
 LEVELS = 13  # cell sizes double from 1/1024 of the radius (6 km) to one cell for the whole sphere
 
 
@@ -173,9 +180,7 @@ def area_nearest_gauge(area_items: DataFrame, station_items: DataFrame, levels:
     near = near.select("area_id", "lat", "long", F.explode(_cells(F.array(F.col("level") + 1))).alias("c")).select("area_id", "lat", "long", "c.*")
     for axis in "xyz":
         near = near.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    half = lambda a, b: F.pow(F.sin((F.radians(a) - F.radians(b)) / 2), F.lit(2.0))
-    chord = half("lat", "g_lat") + F.cos(F.radians("lat")) * F.cos(F.radians("g_lat")) * half("long", "g_long")
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
+    distance = distance_km(F.col("lat"), F.col("long"), F.col("g_lat"), F.col("g_long"))
     best = near.join(gauges, cell).groupBy("area_id").agg(F.min(F.struct(distance.alias("km"), "station_id")).alias("best"))
     return area_items.select(trim_spaces("notation").alias("area_id")).distinct().join(best, "area_id", "left").select(
         "area_id", "best.station_id", F.col("best.km").alias("distance_km"))
