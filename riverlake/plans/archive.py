@@ -14,7 +14,7 @@ from riverlake.plans.feed_jobs import RECORD_KEY, SNAPSHOT_FORMAT, distinct_reco
 from riverlake.plans.silver import SILVER_OF_TOPIC, silver_from_bronze
 from riverlake.session import configure, run_folder
 from riverlake.sources.feed import decode_payload, envelope_items, envelope_of, item_fields, payload_reason
-from riverlake.sources.lake import write_silver, write_silver_dates
+from riverlake.sources.lake import write_silver_dates
 from riverlake.sources.tables import read_table, table_path
 
 FILES = "data string, topic string, snapshot string, kafka_partition int, kafka_offset bigint"
