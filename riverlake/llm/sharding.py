@@ -1,96 +1,83 @@
 """Histogram sort: put rows into shards of near equal bytes, in one global order.
 
 The order is by a hash of the text, then by key, so equal texts lie side by side.  The
-shard boundaries are found without sorting: each round counts the exact bytes in evenly
-spaced bins between the keys that still enclose a boundary, and keeps the bin it falls
-into, until a boundary is near enough.  Then the rows are exchanged once.
+boundaries are found without sorting: each round counts the exact bytes below some
+candidate boundaries, then sets new candidates between the two around every share that
+none has met closely enough.  Rows are exchanged once, each to the partition that the
+boundaries give it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverlake.session import run_folder
 
-PROBES = 256
-LOWEST, HIGHEST = -(1 << 63), 1 << 63
-
-
-@dataclass
-class Search:
-    """A boundary being sought: rows below ``low`` hold ``below`` bytes; it lies in [low, high)."""
-
-    target: float
-    below: int = 0
-    low: int = LOWEST
-    high: int = HIGHEST
-    group: int | None = None  # set once the boundary falls among rows of one hash value
-    found: bool = False
-
-    @property
-    def width(self) -> int:
-        return max(1, -(-(self.high - self.low) // PROBES))
-
-
-def _count_round(rows: DataFrame, searches: list[tuple[int, Search]]) -> dict[int, dict[int, int]]:
-    """Bytes per bin for every open search, counted where the rows lie."""
-    def bin_of(s: Search) -> Column:
-        value = F.col("hash") if s.group is None else F.col("place")
-        inside = (value >= s.low) & (value <= s.high - 1)
-        if s.group is not None:
-            inside &= F.col("hash") == s.group
-        # The distance to ``low`` may exceed a long, so it is taken in decimals.
-        return F.when(inside, F.floor((value.cast("decimal(20,0)") - F.lit(s.low).cast("decimal(20,0)"))
-                                      / F.lit(s.width).cast("decimal(20,0)")).cast("int"))
-
-    bins = F.array(*[F.struct(F.lit(i).alias("search"), bin_of(s).alias("bin")) for i, s in searches])
-    counted = (
-        rows.select("size", F.explode(bins).alias("b")).where(F.col("b.bin").isNotNull())
-        .groupBy("b.search", "b.bin").agg(F.sum("size").alias("bytes")).collect()
-    )
-    out: dict[int, dict[int, int]] = {i: {} for i, _ in searches}
-    for r in counted:
-        out[r["search"]][r["bin"]] = r["bytes"]
-    return out
+CANDIDATES = 4096  # candidate boundaries counted in one round
+PARTITION_BYTES = 512 << 20  # text in one partition of the exchange
+PARTITION_SLACK = 0.1  # by how much of its share a partition's end may be off
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
+
+Boundary = tuple[int, int]  # a hash and a place: rows from there on lie behind it
+
+
+def boundaries_passed(boundaries: list[Boundary]) -> Column:
+    """How many of the ordered boundaries a row (``hash``, ``place``) lies behind, by binary search."""
+    if not boundaries:
+        return F.lit(0)
+    hashes, places = (F.split(F.lit(",".join(map(str, v))), ",").cast("array<bigint>") for v in zip(*boundaries))
+
+    def halve(passed: Column, step: Column) -> Column:
+        h, p = F.get(hashes, passed + step - 1), F.get(places, passed + step - 1)  # null beyond the last boundary
+        return F.when((h < F.col("hash")) | ((h == F.col("hash")) & (p <= F.col("place"))), passed + step).otherwise(passed)
+
+    steps = [1 << k for k in reversed(range(len(boundaries).bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), halve)
+
+
+def _between(first: Boundary, last: Boundary, many: int) -> list[Boundary]:
+    """Evenly spaced candidates after ``first`` up to ``last``: between hashes, or between the places of one hash."""
+    at = 0 if first[0] < last[0] else 1
+    gap = last[at] - first[at]
+    steps = {first[at] - (-gap * j // many) for j in range(1, many + 1)}
+    return [(s, LOWEST) if at == 0 else (first[0], s) for s in steps]
 
 
-def find_boundaries(rows: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int]]:
-    """Boundaries (hash, place): each shard takes the rows before its own and after the previous one.
+def find_boundaries(rows: DataFrame, parts: int, slack: float) -> list[Boundary]:
+    """The ``parts`` - 1 boundaries that cut ``rows`` (``hash``, ``place``, ``size``) into equal sums of ``size``.
 
-    ``rows`` has ``hash``, ``place`` (the order among equal hashes) and ``size``.  A boundary
-    stands between two hash values where that keeps within ``tolerance`` of a shard's
-    share; otherwise it cuts the rows of one hash value by place.
+    Each is off by at most ``slack``, a share of the whole sum, or by one row.  It stands
+    between two hash values where that is close enough; otherwise it cuts the rows of one
+    hash value by place.
     """
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    slack = tolerance * total / shards
-    searches = [Search(total * (i + 1) / shards) for i in range(shards - 1)]
-    while any(not s.found for s in searches):
-        open_now = [(i, s) for i, s in enumerate(searches) if not s.found]
-        for i, bins in _count_round(rows, open_now).items():
-            s, width = searches[i], searches[i].width
-            low, below = s.low, s.below
-            ahead = None
-            for b in sorted(bins):
-                if below + bins[b] > s.target:
-                    ahead = b
-                    break
-                below += bins[b]
-            if ahead is None:
-                s.low, s.below, s.found = s.high, below, True
+    found: dict[int, Boundary] = {}
+    candidates = [(LOWEST + j * (1 << 64) // CANDIDATES, LOWEST) for j in range(1, CANDIDATES)]
+    while len(found) < parts - 1:
+        key = F.struct("hash", "place")
+        bins = rows.groupBy(boundaries_passed(candidates).alias("bin")).agg(
+            F.sum("size").alias("size"), F.min(key).alias("first"), F.max(key).alias("last")).orderBy("bin").collect()
+        total = sum(b["size"] for b in bins)
+        if not total:
+            return [(HIGHEST, HIGHEST)] * (parts - 1)
+        edges = [tuple(b["first"]) for b in bins] + [(HIGHEST, HIGHEST)]
+        unmet = set()
+        k, below = 0, 0
+        for i in range(1, parts):
+            target = total * i / parts
+            while below + bins[k]["size"] <= target:
+                below += bins[k]["size"]
+                k += 1
+            short, over = target - below, below + bins[k]["size"] - target
+            if i in found:
                 continue
-            s.below, s.low, s.high = below, low + ahead * width, min(s.high, low + (ahead + 1) * width)
-            over = below + bins[ahead] - s.target
-            if s.target - below <= slack or (over <= slack and s.high < HIGHEST):
-                s.low, s.found = (s.low if s.target - below <= over else s.high), True
-            elif s.high - s.low == 1:
-                if s.group is None:  # one hash value holds too much: go on among its rows
-                    s.group, s.low, s.high = s.low, LOWEST, HIGHEST
-                else:
-                    s.low, s.found = (s.low if s.target - below <= over else s.high), True
-    return [(s.low, LOWEST) if s.group is None else (s.group, s.low) for s in searches]
+            if min(short, over) <= slack * total or bins[k]["first"] == bins[k]["last"]:
+                found[i] = edges[k] if short <= over else edges[k + 1]
+            else:
+                unmet.add(k)
+        candidates = sorted({c for k in unmet for c in (
+            edges[k], edges[k + 1], *_between(edges[k], tuple(bins[k]["last"]), max(2, CANDIDATES // len(unmet))))})
+    return [found[i] for i in range(1, parts)]
 
 
 def shard_documents(documents: DataFrame, *, key: str = "doc_id", shards: int = 8, tolerance: float = 0.005) -> DataFrame:
@@ -99,7 +86,8 @@ def shard_documents(documents: DataFrame, *, key: str = "doc_id", shards: int =
     A row counts as the UTF-8 length of its text plus one (a null text has none).
     ``slot`` numbers a shard's rows from 0 without gaps, in the global order.  Equal texts
     share a shard, but for groups that a boundary has to cut to keep the shards even.
-    ``shard`` and ``slot`` follow the documents' columns and replace any of these names.
+    Rows equal in text and key stay together.  ``shard`` and ``slot`` follow the documents'
+    columns and replace any of these names.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -109,25 +97,22 @@ def shard_documents(documents: DataFrame, *, key: str = "doc_id", shards: int =
     rows.select("hash", "place", text_size(F.col("document.text")).alias("size")).write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
 
-    reached = [
-        (F.col("hash") > h) | ((F.col("hash") == h) & (F.col("place") >= p)) if h < HIGHEST else F.lit(False)
-        for h, p in ((h, min(p, HIGHEST - 1)) for h, p in find_boundaries(sizes, shards, tolerance))
-    ]
-    shard = sum((r.cast("int") for r in reached), F.lit(0))
-    # The one exchange; partitions follow the global order, so a row's place within its
-    # partition and shard, plus the rows of the partitions before, is its slot.
-    parts = max(sizes.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Every shard is a run of as many partitions, so its ends are partition ends too.
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    runs = -(-max(total // PARTITION_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions"))) // shards)
+    boundaries = find_boundaries(sizes, shards * runs, min(tolerance, PARTITION_SLACK / runs) / shards)
     (
-        rows.repartitionByRange(parts, "hash", "place").sortWithinPartitions("hash", "place")
-        .select("document", shard.alias("shard"), F.monotonically_increasing_id().alias("at")).write.parquet(f"{folder}/sorted")
+        rows.withColumn("part", boundaries_passed(boundaries)).repartitionById(shards * runs, "part").sortWithinPartitions("hash", "place")
+        .select("document", "part", F.monotonically_increasing_id().alias("at")).write.parquet(f"{folder}/sorted")
     )
-    ordered = spark.read.parquet(f"{folder}/sorted").withColumn("part", F.shiftright("at", 33))
-    runs = ordered.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("rows"), F.min("at").alias("first"))
+    # A row's place in its partition and the rows of the shard's partitions before it make its slot.
+    ordered = spark.read.parquet(f"{folder}/sorted")
+    shard = F.floor(F.col("part") / runs).cast("int")
+    parts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.min("at").alias("first")).withColumn("shard", shard)
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("shard", "part", "first", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
-    # One row per partition and shard boundary: at most parts + shards rows.
-    return ordered.join(F.broadcast(runs), ["shard", "part"]).select(
-        "document.*", "shard", (F.col("at") - F.col("first") + F.col("before")).alias("slot"))
+    parts = parts.select("part", "shard", (F.col("first") - F.coalesce(F.sum("rows").over(before), F.lit(0))).alias("start"))
+    # One row per partition of the exchange.
+    return ordered.join(F.broadcast(parts), "part").select("document.*", "shard", (F.col("at") - F.col("start")).alias("slot"))
 
 
 def text_size(text: Column) -> Column:
