@@ -22,7 +22,8 @@ from riverlake.llm import texts
 #: word in five changed, either four unchanged words stand together, or three do and two more follow the next change.
 MASKS = ("1111", "111011")
 BLOCK_BYTES = 8 << 20
-SHORT_ITEM = 8  # items with fewer words are common phrases, not passages
+MEETINGS = 1 << 18  # so many meetings, or compared words, are held at once
+SHORT_ITEM = 8  # items with fewer words are phrases that may well occur by chance, so all their words must agree
 
 
 @dataclass
@@ -34,6 +35,7 @@ class BenchmarkBlock:
     words: np.ndarray
     seeds: np.ndarray
     at: np.ndarray
+    masks: list[str]
 
 
 def seeds(w: texts.Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -53,9 +55,15 @@ def index_benchmark(items: list, bodies: list[str | None]) -> BenchmarkBlock:
     chunk = next(texts.chunks(pa.array(bodies, pa.string()), limit=1 << 62))
     w = texts.words(chunk, texts.SYMBOL_TABLE, lower=True)
     found = [seeds(w, m) for m in MASKS]
+    shorter = [n for n in range(1, MASKS[0].count("1")) if (w.per_doc == n).any()]
+    for n in shorter:  # items too short for any mask are sought as a whole
+        at, hashes = seeds(w, "1" * n)
+        whole = w.per_doc[w.doc[at]] == n
+        found.append((at[whole], hashes[whole]))
     at, hashes = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(hashes, kind="stable")
-    return BenchmarkBlock(np.array(items), np.searchsorted(w.doc, np.arange(len(items) + 1)), w.hash, hashes[order], at[order])
+    return BenchmarkBlock(np.array(items), np.searchsorted(w.doc, np.arange(len(items) + 1)), w.hash, hashes[order], at[order],
+                          [*MASKS, *("1" * n for n in shorter)])
 
 
 def longest_agreement(same: np.ndarray, share: float) -> tuple[int, int]:
@@ -67,32 +75,66 @@ def longest_agreement(same: np.ndarray, share: float) -> tuple[int, int]:
     return int(start[best]), best
 
 
-def overlaps(block: BenchmarkBlock, chunk: texts.Chunk, min_words: int, share: float) -> list[tuple]:
-    """(text, item, first word, words, agreeing words, item words) of every text and item that overlap enough."""
-    w = texts.words(chunk, texts.SYMBOL_TABLE, lower=True)
-    first = np.searchsorted(w.doc, np.arange(len(chunk) + 1))
-    pairs = []
-    for mask in MASKS:
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of entries whose sizes add up to about ``limit``; an entry above it has a run of its own."""
+    total = np.cumsum(sizes)
+    start = 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + limit, "right")))
+        yield slice(start, end)
+        start = end
+
+
+def flat_ranges(first: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of every entry, ``many`` each, one entry after the other."""
+    return np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+
+
+def meetings(block: BenchmarkBlock, w: texts.Words) -> Iterator[np.ndarray]:
+    """Rows (text, item, shift between their words) for which a seed of a text equals one of an item."""
+    for mask in block.masks:
         at, hashes = seeds(w, mask)
         left = np.searchsorted(block.seeds, hashes, "left")
         hit = (left < len(block.seeds)) & (block.seeds[np.minimum(left, len(block.seeds) - 1)] == hashes)
         at, left = at[hit], left[hit]
         many = np.searchsorted(block.seeds, hashes[hit], "right") - left
-        other = block.at[np.repeat(left - np.cumsum(many) + many, many) + np.arange(many.sum())]
-        here = np.repeat(at, many)
-        item = np.searchsorted(block.offsets, other, "right") - 1
-        pairs.append(np.stack([w.doc[here], item, here - other], axis=1))
+        for part in slices(many, MEETINGS):
+            other = block.at[flat_ranges(left[part], many[part])]
+            here = np.repeat(at[part], many[part])
+            item = np.searchsorted(block.offsets, other, "right") - 1
+            yield np.unique(np.stack([w.doc[here], item, here - other], axis=1), axis=0)
+
+
+def overlaps(block: BenchmarkBlock, chunk: texts.Chunk, min_words: int, share: float) -> list[tuple]:
+    """(text, item, first word, words, agreeing words, item words) of every text and item that overlap enough.
+
+    A common phrase meets many items.  So the agreeing words of all meetings are counted
+    together first, and only those with enough of them for an overlap are looked at.
+    """
+    w = texts.words(chunk, texts.SYMBOL_TABLE, lower=True)
+    first = np.searchsorted(w.doc, np.arange(len(chunk) + 1))
+    item_sizes = np.diff(block.offsets)
+    needed = np.where(item_sizes < SHORT_ITEM, item_sizes, share * np.minimum(item_sizes, min_words) - 1e-6)
+    promising = [np.zeros((0, 3), np.int64)]
+    for met in meetings(block, w):
+        doc, item, shift = met.T
+        low = np.maximum(block.offsets[item], first[doc] - shift)
+        many = np.minimum(block.offsets[item + 1], first[doc + 1] - shift) - low
+        for part in slices(many, MEETINGS):
+            at = flat_ranges(low[part], many[part])
+            same = block.words[at] == w.hash[at + np.repeat(shift[part], many[part])]
+            agreeing = np.add.reduceat(same.astype(np.int64), np.cumsum(many[part]) - many[part])
+            promising.append(met[part][agreeing >= needed[item[part]]])
     best: dict[tuple[int, int], tuple] = {}
-    for doc, item, shift in np.unique(np.concatenate(pairs), axis=0):
+    for doc, item, shift in np.unique(np.concatenate(promising), axis=0):
         low = max(block.offsets[item], first[doc] - shift)
         high = min(block.offsets[item + 1], first[doc + 1] - shift)
         same = block.words[low:high] == w.hash[low + shift : high + shift]
         start, end = longest_agreement(same, share)
-        item_words = int(block.offsets[item + 1] - block.offsets[item])
-        whole = SHORT_ITEM <= item_words < min_words and same[start:end].sum() >= share * item_words
+        whole = item_sizes[item] < min_words and same[start:end].sum() >= needed[item]
         if (end - start >= min_words or whole) and end - start > best.get((doc, item), (0, 0))[1]:
             best[doc, item] = (int(low + start + shift - first[doc]), end - start, int(same[start:end].sum()))
-    return [(chunk.first + int(doc), int(item), *found, int(block.offsets[item + 1] - block.offsets[item]))
+    return [(chunk.first + int(doc), int(item), *found, int(item_sizes[item]))
             for (doc, item), found in best.items()]
 
 
@@ -111,12 +153,12 @@ def _blocks(benchmark: DataFrame, item: str) -> Iterator[BenchmarkBlock]:
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, *, item: str = "item_id", min_words: int = 12,
-                   share: float = 0.8) -> list:
+                   share: float = 0.8, short_items: bool = True) -> list:
     """One column for each block of the benchmark: an array of its overlaps with ``text``.
 
     An overlap is the longest stretch of at least ``min_words`` words of which ``share``
-    agree; an item with fewer words counts when the text holds that share of all of it,
-    from eight words on.
+    agree; an item with fewer words counts when the text holds that share of all of it.
+    Items of less than eight words must be there word for word, and count only with ``short_items``.
     """
     def column(block: BenchmarkBlock):
         shared = documents.sparkSession.sparkContext.broadcast(block)
@@ -129,7 +171,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, *, item: str = "i
                 out: list[list] = [[] for _ in range(len(batch))]
                 for chunk in texts.chunks(batch):
                     for doc, i, *rest in overlaps(shared.value, chunk, min_words, share):
-                        out[doc].append(dict(zip(names, (int(shared.value.items[i]), *rest))))
+                        if short_items or rest[-1] >= SHORT_ITEM:
+                            out[doc].append(dict(zip(names, (int(shared.value.items[i]), *rest))))
                 yield pa.array(out, kind)
 
         return found("text")
@@ -141,6 +184,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, key: str =
                        min_words: int = 12, share: float = 0.8) -> DataFrame:
     """One row per document and benchmark item that overlap; documents without overlap give none.
 
+    Items of less than eight words are reported where a text holds them word for word.
     Null and empty texts on either side never overlap.
     """
     found = benchmark_hits(documents, benchmark, item=item, min_words=min_words, share=share) or [F.array().cast(FOUND)]
@@ -149,8 +193,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, key: str =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, item: str = "item_id", min_words: int = 12,
-                      share: float = 0.8) -> DataFrame:
-    """The same columns, without the rows whose text overlaps a benchmark item."""
-    for found in benchmark_hits(documents, benchmark, item=item, min_words=min_words, share=share):
+                      share: float = 0.8, short_items: bool = False) -> DataFrame:
+    """The same columns, without the rows whose text overlaps a benchmark item.
+
+    Items of less than eight words cost a document its place only with ``short_items``.
+    """
+    for found in benchmark_hits(documents, benchmark, item=item, min_words=min_words, share=share, short_items=short_items):
         documents = documents.where(F.size(found) == 0)
     return documents
