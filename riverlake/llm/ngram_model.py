@@ -123,9 +123,9 @@ class CountFilter:
         return found
 
 
-def rough_count(level: np.ndarray) -> np.ndarray:
-    """The middle of a level of counts."""
-    return np.where(level > 0, 2.0 ** (level - 0.5), 0.0)
+def least_count(level: np.ndarray) -> np.ndarray:
+    """The smallest count of a level."""
+    return np.where(level > 0, 2.0 ** (level - 1), 0.0)
 
 
 def level() -> Column:
@@ -229,15 +229,17 @@ class Scorer:
             common = self.common[at] == after if len(self.common) else np.zeros(len(after), bool)
             count = np.where(common, self.counts[at], 0) if len(self.common) else np.zeros(len(after))
             names, entry = np.unique(after, return_inverse=True)
-            rough = rough_count(self.filter.levels(names))[entry]
-            single = (rough + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-            rough_before = np.concatenate([[0.0], rough[:-1]])
-            rough_before[bounds[:-1]] = rough[bounds[1:] - 1]  # a text follows an end, as often as texts end
+            least = least_count(self.filter.levels(names))[entry]
+            # Rounded down as a word that follows and up as a word before, counts never give more than all probability.
+            single = (np.where(common, count, least) + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+            most = np.where(common, count, 2 * least - 1)
+            most_before = np.concatenate([[0.0], most[:-1]])
+            most_before[bounds[:-1]] = most[bounds[1:] - 1]  # a text follows an end, as often as texts end
             pairs = pair_hash(before, after)
             reached = self.filter.levels(pairs, self.filter.floor)
             settled = reached >= self.filter.settled if self.filter.settled > 1 else np.ones(len(reached), bool)
-            single, rough_before = np.minimum(single, 1.0), np.maximum(rough_before, 1)
-            follows = np.where(settled, np.minimum(rough_count(reached) / rough_before, 1.0), 0.0)
+            most_before = np.maximum(most_before, 1)
+            follows = np.where(settled, np.minimum(least_count(reached) / most_before, 1.0), 0.0)
             model = np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * single)
             found.append([np.diff(bounds), texts.per_text_sum(common & (count > 0), bounds),
                           texts.per_text_sum(np.where(common, self.base(count), 0.0), bounds), texts.per_text_sum(model, bounds)])
@@ -246,7 +248,7 @@ class Scorer:
             rare.append((after[~common][at].view(np.int64), n))
             rare_ends.append(ends)
             at, n, ends = per_text(pairs[~settled], doc[~settled], len(chunk))
-            missing.append((pairs[~settled][at].view(np.int64), n, rough_before[~settled][at], single[~settled][at]))
+            missing.append((pairs[~settled][at].view(np.int64), n, most_before[~settled][at], single[~settled][at]))
             missing_ends.append(ends)
         n, known, base, score = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0),) * 4
         return pa.StructArray.from_arrays(
@@ -271,8 +273,10 @@ def score_documents(documents: DataFrame, *, key: str = "doc_id", folds: int = 5
 
     Tokens are words (letters A to Z in lower case) and one end for each text, which a
     null text has too.  Texts whose key falls into the held-out part (CRC-32 modulo
-    ``folds``) aren't learned from.  ``score`` is the model's value: word pairs and words
-    mixed at a fixed weight, from rough counts; every learned pair counts, in the filter or not.  ``base_score`` sums smoothed
+    ``folds``) aren't learned from.  ``score`` mixes the probabilities of word pairs and of
+    words at a fixed weight.  Over all words that may follow one, they add up to at most
+    one, but for pairs never learned that the filter takes for rare ones (about one in
+    fifteen).  Every learned pair counts, in the filter or not.  ``base_score`` sums smoothed
     single-token log probabilities from exact counts; counts of words too rare to travel
     with every task are joined in.  Also returns ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in learned texts) and ``train_tokens``.
@@ -304,9 +308,9 @@ def score_documents(documents: DataFrame, *, key: str = "doc_id", folds: int = 5
         F.sum(F.col("n") * F.log10((learned + 0.5) / F.lit(total + 0.5 * (distinct + 1)))).alias("more_base"))
     rows = scores.join(summed, "row", "left")
     if levels.settled > 1:
-        left_out = grams.where("pair and learned > 0").where(level() < levels.settled).select("gram", F.pow(2.0, level() - 0.5).alias("rough"))
+        left_out = grams.where("pair and learned > 0").where(level() < levels.settled).select("gram", F.pow(2.0, level() - 1).alias("least"))
         # A pair that follows adds to what its second word alone has given.
-        gain = F.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * F.least(F.col("rough") / F.col("before"), F.lit(1.0)) / F.col("single"))
+        gain = F.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * F.least(F.col("least") / F.col("before"), F.lit(1.0)) / F.col("single"))
         pairs = scores.select("row", F.explode("pairs").alias("p")).select("row", "p.*").join(left_out, "gram")
         rows = rows.join(pairs.groupBy("row").agg(F.sum(F.col("n") * gain).alias("more_score")), "row", "left")
     else:
