@@ -56,9 +56,13 @@ class LanguageModel:
     temperature: float = 1.0
 
     def logits(self, chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
-        columns, bounds, letters = gram_columns(chunk)
-        total = sum(texts.per_text_sum(self.table[row], bounds) for row in columns)
-        return total / np.maximum(np.diff(bounds), 1)[:, None] + self.bias, letters
+        total, size, letters = 0.0, 0, 0
+        for piece, weight in texts.pieces(chunk, reach=ORDERS[-1] - 1):
+            columns, bounds, n = gram_columns(piece)
+            total += weight * sum(texts.per_text_sum(self.table[row], bounds) for row in columns)
+            size += weight * np.diff(bounds)
+            letters += weight * n
+        return total / np.maximum(size, 1)[:, None] + self.bias, letters
 
     def predict(self, column: pa.Array) -> pa.Array:
         names, scores = [], []
@@ -110,6 +114,7 @@ def predict_languages(documents: DataFrame, *, key: str = "doc_id", per_language
 
     Learns from text and known language of the documents outside the held-out fifth
     (CRC-32 of the key modulo 5 is 0), at most ``per_language`` documents each.
+    A very long text is added up in pieces, with the same result.
     A null text, one without letters, or a table without known languages gives
     ``und`` with score 0.  Returns the key, ``held_out``, ``lang_pred`` and ``score``.
     """

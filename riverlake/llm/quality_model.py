@@ -65,9 +65,10 @@ class QualityModel:
         out = [np.zeros(0)]
         for chunk in texts.chunks(column):
             total, count = np.zeros(len(chunk)), np.zeros(len(chunk))
-            for rows, bounds in subword_rows(chunk):
-                total += texts.per_text_sum(self.table[rows], bounds)
-                count += np.diff(bounds)
+            for piece, weight in texts.pieces(chunk, reach=PIECES[-1] - 1):
+                for rows, bounds in subword_rows(piece):
+                    total += weight * texts.per_text_sum(self.table[rows], bounds)
+                    count += weight * np.diff(bounds)
             out.append(linear.sigmoid(total / np.maximum(count, 1) + self.bias))
         return pa.array(np.concatenate(out), pa.float64())
 

@@ -1,9 +1,9 @@
 """Vectorised views of document texts, shared by the operators of this package.
 
 Texts arrive as Arrow string arrays.  They are cut into chunks of a few hundred
-kilobytes so that working memory stays bounded whatever the batch holds (one
-very long text forms a chunk of its own), and every function works on all texts
-of a chunk at once.  Words are maximal runs of bytes outside a separator table;
+kilobytes so that working memory stays bounded whatever the batch holds, and every
+function works on all texts of a chunk at once.  A very long text forms a chunk of its
+own, which ``pieces`` cuts further.  Words are maximal runs of bytes outside a separator table;
 separators are ASCII, so words never cut a UTF-8 character.
 """
 
@@ -120,6 +120,39 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         start = end
 
 
+def _cut(data: np.ndarray, at: int, whole_words: bool) -> int:
+    """Where to cut a long text from ``at`` on: before white space, or between characters of a run without any."""
+    for start in range(at, len(data), CHUNK_BYTES):
+        spaces = np.flatnonzero(SPACE_TABLE[data[start : start + CHUNK_BYTES]])
+        if len(spaces):
+            return start + int(spaces[0])
+        if not whole_words:
+            return at + int(np.argmax((data[at : at + 4] & 0xC0) != 0x80))
+    return len(data)
+
+
+def pieces(chunk: Chunk, reach: int = 0, whole_words: bool = False) -> Iterator[tuple[Chunk, int]]:
+    """A chunk in pieces of bounded size, with the weights at which their features add up to those of the whole.
+
+    Only one long text is cut.  A piece reads ``reach`` characters on, so that it holds all
+    n-grams that start in it; what it reads there comes again by itself, to be taken off.
+    With ``whole_words``, a run without white space stays in one piece, however long.
+    """
+    data = chunk.data
+    if len(chunk) != 1 or len(data) <= 2 * CHUNK_BYTES:
+        yield chunk, 1
+        return
+    start = 0
+    while start < len(data):
+        end = _cut(data, start + CHUNK_BYTES, whole_words)
+        following = np.flatnonzero((data[end : end + 4 * reach + 4] & 0xC0) != 0x80)
+        stop = end + int(following[reach]) if len(following) > reach else len(data)
+        yield Chunk(chunk.first, data[start:stop], np.array([0, stop - start])), 1
+        if stop > end:
+            yield Chunk(chunk.first, data[end:stop], np.array([0, stop - end])), -1
+        start = end
+
+
 @dataclass
 class Words:
     """The words of a chunk: byte spans, the text each belongs to, and 64-bit hashes."""
@@ -132,7 +165,17 @@ class Words:
 
 
 def words(chunk: Chunk, separators: np.ndarray = SPACE_TABLE, lower: bool = False) -> Words:
-    """Find and hash all words of a chunk; ``lower`` folds the letters A to Z."""
+    """Find and hash all words of a chunk; ``lower`` folds the letters A to Z.  White space must be among the separators."""
+    found, start = [], 0
+    for piece, _ in pieces(chunk, whole_words=True):
+        w = _words(piece, separators, lower)
+        found.append((w.start + start, w.end + start, w.doc, w.hash, w.per_doc))
+        start += len(piece.data)
+    *spans, per_doc = zip(*found)
+    return Words(*map(np.concatenate, spans), sum(per_doc))
+
+
+def _words(chunk: Chunk, separators: np.ndarray, lower: bool) -> Words:
     inside = ~separators[chunk.data]
     bounds = chunk.offsets[1:-1]
     edge = np.zeros(len(inside) + 1, bool)

@@ -27,6 +27,12 @@ STARTS = (4, 5)
 
 def word_columns(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed word features of every text, and where each text's features start."""
+    keys = np.unique(np.concatenate([_word_keys(piece) for piece, _ in texts.pieces(chunk)]))
+    return keys & (COLUMNS - 1), np.searchsorted(keys, np.arange(len(chunk) + 1, dtype=np.int64) << 20)
+
+
+def _word_keys(chunk: texts.Chunk) -> np.ndarray:
+    """Text number and hashed feature of its words and their beginnings, in one number."""
     points, bounds = texts.characters(chunk)
     edge = np.zeros(len(points) + 1, np.int8)
     letter = texts.is_letter(points)
@@ -43,9 +49,7 @@ def word_columns(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     for size in STARTS:
         long = end - start >= size
         found.append((doc[long], texts.span_hash(prefix, start[long], start[long] + size) ^ np.uint64(1 << 63)))
-    keys = np.concatenate([(d.astype(np.int64) << 20) | (h >> np.uint64(44)).astype(np.int64) for d, h in found])
-    keys = np.unique(keys)
-    return keys & (COLUMNS - 1), np.searchsorted(keys, np.arange(len(chunk) + 1, dtype=np.int64) << 20)
+    return np.unique(np.concatenate([(d.astype(np.int64) << 20) | (h >> np.uint64(44)).astype(np.int64) for d, h in found]))
 
 
 @dataclass
