@@ -92,6 +92,20 @@ def test_latest_levels_stream_equals_batch_for_any_split(spark, odd):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_tables_of_part_files_are_streamed_whole(spark):
+    from datetime import datetime
+
+    from riverlake.plans.feed_jobs import run_ingest_feed_to_bronze, run_streaming_latest_levels
+    from riverlake.sources.tables import FEED_MESSAGES
+
+    root = tempfile.mkdtemp(prefix="riverlake-test-")
+    readings = [(f"r/{i}", f"2024-01-0{i + 1}T00:00:00Z", f"m/{i % 2}", float(i), "water-levels", "2024-01-09") for i in range(4)]
+    records = [("stations", 0, i, datetime(2024, 1, 2), b"{}") for i in range(4)]
+    for name, rows, schema in (("reading_items", readings, READING_ITEMS), ("feed_messages", records, FEED_MESSAGES)):
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(table_path(root, name))
+    assert {r["reading_id"] for r in run_streaming_latest_levels(spark, root).collect()} == {"r/2", "r/3"}
+    assert run_ingest_feed_to_bronze(spark, root).count() == 4
+
 
 def test_replay_continues_in_the_middle_of_a_partition(spark):
     from datetime import datetime
