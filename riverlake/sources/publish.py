@@ -1,45 +1,73 @@
 """Serialise reading rows back into feed envelope messages of bounded size.
 
-Rows are cut into messages where they already lie: a row's position inside
-its input partition (from ``monotonically_increasing_id``) selects a chunk of
-``max_items`` consecutive rows, and each message is one feed's rows of one
-chunk, so every message holds 1 to ``max_items`` items of a single feed and no
-message needs more than one chunk of rows in one place.  Positions must be the
-same on every task attempt, so ``readings`` should come straight from a file
-scan (whose splits and row order are fixed), not from a shuffle.
+Messages are filled where the rows already lie: Spark writes every row as a JSON
+item, and each task joins its items, feed by feed, into envelopes of ``max_items``.
+Nothing is shuffled, and a task holds one open message per feed and one Arrow batch.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lower 33 bits of monotonically_increasing_id: the row's index inside its partition.
-_ROW_INDEX_MASK = (1 << 33) - 1
-
 DEFAULT_CONTEXT = "urn:riverlake:feed-envelope"
 
+# Feeds whose files a task keeps open at once; with more, Spark sorts the messages by feed first.
+OPEN_FEEDS = 16
+
 
 def publish_envelopes(readings: DataFrame, max_items: int = 500, context: str = DEFAULT_CONTEXT,
                       publisher: str = "riverlake") -> DataFrame:
     """One row per message: ``topic`` (the items' feed), UTF-8 JSON ``payload`` and ``item_count``."""
     item = F.struct(
         F.col("id").alias("@id"), F.col("date_time").alias("dateTime"), F.col("measure"), F.col("value"))
-    chunk = F.floor((F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_INDEX_MASK))) / F.lit(max_items))
-    keyed = readings.select(
-        F.col("feed").alias("topic"), F.spark_partition_id().alias("_part"), chunk.alias("_chunk"), item.alias("item"))
-    messages = keyed.groupBy("topic", "_part", "_chunk").agg(F.collect_list("item").alias("items"))
-    meta = F.struct(F.lit(publisher).alias("publisher"), F.size("items").alias("itemCount"))
-    envelope = F.struct(F.lit(context).alias("@context"), meta.alias("meta"), F.col("items").alias("items"))
-    return messages.select(
-        "topic", F.encode(F.to_json(envelope), "UTF-8").alias("payload"), F.size("items").alias("item_count"))
+    head = f'{{"@context":{json.dumps(context)},"meta":{{"publisher":{json.dumps(publisher)},"itemCount":'
+
+    def message(topic: str | None, items: list[str]) -> tuple[str | None, bytes, int]:
+        return topic, f'{head}{len(items)}}},"items":[{",".join(items)}]}}'.encode(), len(items)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str | None, list[str]] = {}  # fewer than max_items of each feed
+        for batch in batches:
+            full = []
+            for topic in pc.unique(batch["topic"]).to_pylist():
+                of_topic = pc.is_null(batch["topic"]) if topic is None else pc.equal(batch["topic"], topic)
+                items = waiting.pop(topic, []) + batch["item"].filter(of_topic).to_pylist()
+                whole = len(items) - len(items) % max_items
+                full += [message(topic, items[i:i + max_items]) for i in range(0, whole, max_items)]
+                if items[whole:]:
+                    waiting[topic] = items[whole:]
+            yield _rows(full)
+        yield _rows([message(topic, items) for topic, items in waiting.items()])
+
+    return readings.select(F.col("feed").alias("topic"), F.to_json(item).alias("item")).mapInArrow(
+        fill, "topic string, payload binary, item_count int")
+
+
+def _rows(messages: list[tuple[str | None, bytes, int]]) -> pa.RecordBatch:
+    topics, payloads, counts = zip(*messages) if messages else ((), (), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(topics, pa.string()), pa.array(payloads, pa.binary()), pa.array(counts, pa.int32())],
+        ["topic", "payload", "item_count"])
 
 
 def write_messages(messages: DataFrame, path: str) -> DataFrame:
-    """Write messages to a text sink (one JSON payload per line, a folder per topic) and read them back."""
-    messages.select("topic", F.decode("payload", "UTF-8").alias("value")).write.mode("overwrite").partitionBy(
-        "topic").text(path)
-    back = messages.sparkSession.read.text(path)
+    """Write messages to a text sink (one JSON payload per line, a folder per topic, gzip files) and read them back."""
+    spark = messages.sparkSession
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_FEEDS))  # no sort of whole messages by topic
+    try:
+        messages.select("topic", F.decode("payload", "UTF-8").alias("value")).write.mode("overwrite").option(
+            "compression", "gzip").partitionBy("topic").text(path)
+    finally:
+        spark.conf.set(setting, before)
+    back = spark.read.text(path)
     items = F.from_json(F.from_json("value", "map<string,string>")["items"], "array<string>")
     return back.select("topic", F.encode("value", "UTF-8").alias("payload"), F.size(items).alias("item_count"))
 

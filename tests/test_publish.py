@@ -33,3 +33,18 @@ def test_small_input_gives_single_feed_messages(spark):
     out = publish_envelopes(df, max_items=1).collect()
     assert sorted((m["topic"], m["item_count"]) for m in out) == [
         ("historical-readings", 1), ("water-levels", 1), ("water-levels", 1)]
+
+
+def test_messages_fill_up_without_a_shuffle(spark):
+    # made-up readings whose feeds alternate, in several Arrow batches of one partition
+    feeds = ["water-levels", "historical-readings"]
+    rows = [(feeds[i % 2], f"r{i}", None, "m/E1-level", float(i)) for i in range(1200)]
+    df = spark.createDataFrame(rows, "feed string, id string, date_time string, measure string, value double").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        messages = publish_envelopes(df, max_items=250)
+        counts = sorted((m["topic"], m["item_count"]) for m in messages.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert counts == [(feed, n) for feed in sorted(feeds) for n in (100, 250, 250)]
+    assert "Exchange" not in messages._jdf.queryExecution().executedPlan().toString()
