@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverlake.operators import gold as g
@@ -83,25 +83,31 @@ PROFILE_KEYS = {
 }
 
 
+def _digest(text: Column) -> Column:
+    """128 bits of a text's SHA-256, to tell texts apart without moving them; null for null."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct non-null identifiers and exact repeats of each raw table (one row per table).
 
-    Each table is grouped once by a digest of its whole rows and their identifier
+    Each table is grouped once by short digests of its whole rows and of their identifiers
     (map-side combined, so repeated rows collapse before the shuffle); the three figures come from
     that grouping: total rows, distinct rows and distinct identifiers.
     """
     out = None
     for name, df in tables.items():
-        digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
-        whole = df.select(digest.alias("_row"), *PROFILE_KEYS[name]).groupBy("_row", *PROFILE_KEYS[name]).agg(
-            F.count(F.lit(1)).alias("_n"))
-        row = whole.agg(
+        row = _digest(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+        first, *rest = PROFILE_KEYS[name]
+        key = _digest(F.concat(F.col(first), *[F.concat(F.lit("\n"), F.col(c)) for c in rest]))  # null if any part is
+        whole = df.select(row.alias("_row"), key.alias("_key")).groupBy("_row", "_key").agg(F.count(F.lit(1)).alias("_n"))
+        figures = whole.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.countDistinct(*PROFILE_KEYS[name]).alias("distinct_keys"),
+            F.countDistinct("_key").alias("distinct_keys"),
             (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
         )
-        out = row if out is None else out.unionByName(row)
+        out = figures if out is None else out.unionByName(figures)
     return out
 
 

@@ -107,3 +107,16 @@ def test_silver_date_reads_prune_partitions(spark):
     plan = _plan(read_silver(spark, path, "2024-01-02"))
     assert "PartitionFilters: [isnotnull(date" in plan and "(date" in plan
     assert [r["id"] for r in read_silver(spark, path, "2024-01-02").collect()] == ["b"]
+
+
+def test_profile_counts_rows_and_ids_without_moving_them(spark):
+    from riverlake.plans.medallion import table_profile
+
+    # made-up rows: an exact copy, one id with two texts, and missing ids or key parts
+    items = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "y"), (None, "x"), ("b", None)], "id string, label string")
+    records = spark.createDataFrame([("t", 0, 1), ("t", 0, 1), ("t", 0, 11), ("t", 1, 1), ("t", None, 1)],
+                                    "topic string, kafka_partition int, kafka_offset long")
+    profile = table_profile({"area_items": items, "feed_messages": records})
+    assert sorted(map(tuple, profile.collect())) == [("area_items", 5, 2, 1), ("feed_messages", 5, 3, 1)]
+    moved = [line for line in profile._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
+    assert moved and not any(f"{column}#" in line for line in moved for column in ("id", "topic", "label"))
