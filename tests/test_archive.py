@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -53,6 +54,16 @@ def test_a_date_whose_files_lost_their_items_becomes_empty(spark):
         assert read_topic_silver(spark, f"{folder}/silver/station_items.parquet", "stations").count() == rows
 
 
+def test_each_response_takes_one_folder_and_one_parse(spark):
+    folder = run_folder(spark, "test-archive")
+    write_response_files(spark.createDataFrame(RESPONSES, RECORD), f"{folder}/archive")
+    archive = f"{folder}/archive".removeprefix("file:")
+    folders = [d for d, _, _ in os.walk(archive)]
+    assert len(folders) == 1 + 2 + 6  # the archive, two topics, six responses with a payload
+    report = restore_silver(spark, f"{folder}/archive", f"{folder}/silver")
+    assert not any(archive in f for f in report.inputFiles())
+
+
 def test_only_json_numbers_count(spark):
     df = spark.createDataFrame([('{"a": NaN}',), ('{"a": Infinity}',), ('{"a": "NaN"}',), ('{"a": 01}',)], "data string")
     reasons = [r[0] for r in df.select(payload_reason(F.encode("data", "UTF-8"), F.col("data"))).collect()]
