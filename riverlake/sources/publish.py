@@ -1,8 +1,9 @@
 """Serialise reading rows back into feed envelope messages of bounded size.
 
-Messages are filled where the rows already lie: Spark writes every row as a JSON
-item, and each task joins its items, feed by feed, into envelopes of ``max_items``.
-Nothing is shuffled, and a task holds one open message per feed and one Arrow batch.
+Messages are made where the rows already lie: Spark writes every row as a JSON
+item, and each task cuts its rows into chunks of ``max_items`` and makes one envelope
+of each feed's items in a chunk.  Nothing is shuffled, and a task holds one open chunk
+and one Arrow batch.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +31,22 @@ def publish_envelopes(readings: DataFrame, max_items: int = 500, context: str =
     def message(topic: str | None, items: list[str]) -> tuple[str | None, bytes, int]:
         return topic, f'{head}{len(items)}}},"items":[{",".join(items)}]}}'.encode(), len(items)
 
+    def chunk_messages(topics: list[str | None], items: list[str]) -> list[tuple[str | None, bytes, int]]:
+        by_topic: dict[str | None, list[str]] = {}
+        for topic, item in zip(topics, items):
+            by_topic.setdefault(topic, []).append(item)
+        return [message(topic, of_topic) for topic, of_topic in by_topic.items()]
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str | None, list[str]] = {}  # fewer than max_items of each feed
+        topics, items = [], []  # rows of the chunk that isn't full yet
         for batch in batches:
-            full = []
-            for topic in pc.unique(batch["topic"]).to_pylist():
-                of_topic = pc.is_null(batch["topic"]) if topic is None else pc.equal(batch["topic"], topic)
-                items = waiting.pop(topic, []) + batch["item"].filter(of_topic).to_pylist()
-                whole = len(items) - len(items) % max_items
-                full += [message(topic, items[i:i + max_items]) for i in range(0, whole, max_items)]
-                if items[whole:]:
-                    waiting[topic] = items[whole:]
-            yield _rows(full)
-        yield _rows([message(topic, items) for topic, items in waiting.items()])
+            topics += batch["topic"].to_pylist()
+            items += batch["item"].to_pylist()
+            whole = len(items) - len(items) % max_items
+            yield _rows([m for i in range(0, whole, max_items)
+                         for m in chunk_messages(topics[i:i + max_items], items[i:i + max_items])])
+            topics, items = topics[whole:], items[whole:]
+        yield _rows(chunk_messages(topics, items))
 
     return readings.select(F.col("feed").alias("topic"), F.to_json(item).alias("item")).mapInArrow(
         fill, "topic string, payload binary, item_count int")

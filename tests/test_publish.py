@@ -46,5 +46,5 @@ def test_messages_fill_up_without_a_shuffle(spark):
         counts = sorted((m["topic"], m["item_count"]) for m in messages.collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert counts == [(feed, n) for feed in sorted(feeds) for n in (100, 250, 250)]
+    assert counts == [(feed, n) for feed in sorted(feeds) for n in (100, 125, 125, 125, 125)]
     assert "Exchange" not in messages._jdf.queryExecution().executedPlan().toString()
